@@ -158,7 +158,7 @@ def explode_with_slate_stats(clickouts: DataFrame, keep: list[str] | None = None
         "list_len",
         "mean_price",
         F.abs(price - F.col("mean_price")).alias("price_distance"),
-        F.when(price.isNotNull(), F.size(F.filter("_prices", lambda p: p < price))).cast("int").alias("price_rank"),
+        F.coalesce(F.size(F.filter("_prices", lambda p: p < price)), F.lit(0)).cast("int").alias("price_rank"),
     )
     if "reference" in keep:
         out = out.withColumn("label", F.coalesce((F.col("item_text") == F.col("reference")).cast("int"), F.lit(0)))
