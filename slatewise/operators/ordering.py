@@ -9,6 +9,11 @@ helpers give the same answers with range partitioning instead:
 3. per-partition totals (one row per partition, a known bound) are turned into
    offsets and broadcast back.
 
+The numbered rows are checkpointed (to the shared `spark.checkpoint.dir`)
+before the totals are taken: both uses then read the same materialised
+partitions, so a re-sampled range boundary or a re-run task can never give the
+totals and the rows different layouts.
+
 The order columns must form a total order (no two rows tie), so that every
 evaluation of the plan numbers rows the same way. The explicit partition count
 keeps adaptive execution from merging the range partitions.
@@ -66,7 +71,10 @@ def with_global_index(
         + [T.StructField("_part", T.IntegerType()), T.StructField("_lidx", T.LongType())]
         + ([T.StructField("_lcum", T.DoubleType())] if weight else [])
     )
-    local = ranged.mapInPandas(_local_pass(weight), schema)
+    from slatewise.sources.storage import checkpoint_root
+
+    checkpoint_root(df.sparkSession)
+    local = ranged.mapInPandas(_local_pass(weight), schema).checkpoint(eager=True)
     totals = local.groupBy("_part").agg(
         F.count("*").alias("_n"), *([F.sum(weight).cast("double").alias("_w")] if weight else [])
     )

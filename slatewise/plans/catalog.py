@@ -431,18 +431,19 @@ FROM {_T} WHERE action_type = 'clickout item' AND reference IS NOT NULL
 """
 
 PRICE_RANK_SQL = f"""
-WITH e AS ({_ENTRIES} FROM {_T} WHERE action_type = 'clickout item' AND impressions IS NOT NULL)
+WITH r AS (SELECT *, row_number() OVER () AS rid FROM {_T} WHERE action_type = 'clickout item' AND impressions IS NOT NULL),
+e AS ({_ENTRIES}, rid FROM r)
 SELECT a.session_id, a.timestamp, a.step, a.position::INT AS position,
-  (SELECT count(*) FROM e b WHERE b.session_id = a.session_id AND b.timestamp = a.timestamp AND b.step = a.step
-     AND b.price < a.price)::INT AS price_rank
+  (SELECT count(*) FROM e b WHERE b.rid = a.rid AND b.price < a.price)::INT AS price_rank
 FROM e a
 """
 
 SLATE_PRICE_STATS_SQL = f"""
-WITH e AS ({_ENTRIES} FROM {_T} WHERE action_type = 'clickout item' AND impressions IS NOT NULL)
+WITH r AS (SELECT *, row_number() OVER () AS rid FROM {_T} WHERE action_type = 'clickout item' AND impressions IS NOT NULL),
+e AS ({_ENTRIES}, rid FROM r)
 SELECT session_id, timestamp, step, position::INT AS position, price,
-  avg(price) OVER (PARTITION BY session_id, timestamp, step) AS mean_price,
-  abs(price - avg(price) OVER (PARTITION BY session_id, timestamp, step)) AS price_distance
+  avg(price) OVER (PARTITION BY rid) AS mean_price,
+  abs(price - avg(price) OVER (PARTITION BY rid)) AS price_distance
 FROM e
 """
 
