@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from slatewise.plans.submissions import POPULARITY_SUBMISSION_SQL
 from slatewise.sources import storage
 from slatewise.sources.tables import read_table, table_path
 from slatewise.streaming import jobs
@@ -53,3 +54,6 @@ STREAM_HOURLY_CLICKOUTS_SQL = """
 SELECT platform, (timestamp // 3600) * 3600 AS hour_start, count(*) AS clickouts, count(DISTINCT session_id) AS sessions
 FROM (SELECT DISTINCT * FROM train_sessions) WHERE action_type = 'clickout item' GROUP BY 1, 2
 """
+
+# The streamed ranking must equal the batch seven-day popularity submission.
+STREAM_TARGET_RANKING_SQL = POPULARITY_SUBMISSION_SQL
