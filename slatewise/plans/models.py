@@ -202,15 +202,19 @@ def wide_clickouts(spark: SparkSession, data_dir: str, width: int = 25) -> DataF
         C.rating_grade(props).alias("grade"),
         *[F.array_contains(props, a).cast("int").alias(f"a{i}") for i, a in enumerate(AMENITIES)],
     )
-    j = cands.join(cat, "item_id", "left")
-    complete = j.groupBy(*key).agg(F.min(F.col("stars").isNotNull().cast("int")).alias("_all_known"))
+    j = cands.join(cat, "item_id", "left").withColumn("price_distance", F.col("price") - F.col("mean_price"))
     cols = ["item_id", "price", "price_distance", "stars", "grade"] + [f"a{i}" for i in range(len(AMENITIES))]
-    diff = F.col("price") - F.col("mean_price")
-    j = j.withColumn("price_distance", diff)
-    aggs = [F.first("slot").alias("slot"), F.first("list_len").alias("list_len"), F.first("platform").alias("platform"), F.first("device").alias("device")]
-    for i in range(1, width + 1):
-        aggs += [F.max(F.when(F.col("position") == i, F.col(c))).alias(f"{c}_{i}") for c in cols]
-    wide = j.groupBy(*key).agg(*aggs).join(complete.filter(F.col("_all_known") == 1).select(*key), key, "left_semi")
+    # one sorted array of slot structs per click-out; slot i is element i - 1 (positions are 1..n)
+    per = j.groupBy(*key).agg(
+        F.first("slot").alias("slot"),
+        F.first("list_len").alias("list_len"),
+        F.first("platform").alias("platform"),
+        F.first("device").alias("device"),
+        F.min(F.col("stars").isNotNull().cast("int")).alias("_all_known"),
+        F.array_sort(F.collect_list(F.struct("position", *cols))).alias("_slots"),
+    ).filter(F.col("_all_known") == 1)
+    slots = [F.get(F.col("_slots"), i - 1)[c].alias(f"{c}_{i}") for i in range(1, width + 1) for c in cols]
+    wide = per.select(*key, "slot", "list_len", "platform", "device", *slots)
     return wide.withColumn("hour", C.utc_hour("timestamp")).withColumn(
         "platform_code", F.pmod(F.xxhash64("platform"), F.lit(1000)).cast("double")
     ).withColumn("device_code", F.pmod(F.xxhash64("device"), F.lit(1000)).cast("double")).withColumn(
