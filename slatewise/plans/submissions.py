@@ -139,8 +139,8 @@ def popularity_mrr(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect, tables as views under their own names) stating
-# what the jobs above return; the test suite runs both and compares.
+# SQL (DuckDB dialect, tables as views under their own names) stating what the
+# jobs above return; the test suite runs both and compares.
 
 _TARGET_CANDIDATES_SQL = """
 tg AS (
