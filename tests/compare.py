@@ -43,3 +43,13 @@ def assert_same(spark_df, duck_rel, columns=None):
     assert len(a) == len(b), f"row counts differ: spark {len(a)} vs sql {len(b)}"
     for x, y in zip(a, b):
         assert x == y, f"first difference:\n spark {x}\n sql   {y}"
+
+
+def assert_same_frames(a, b):
+    """Two Spark results hold the same rows (order-insensitive)."""
+    cols = sorted(a.columns)
+    ra = rows_of([r.asDict(recursive=True) for r in a.collect()], cols)
+    rb = rows_of([r.asDict(recursive=True) for r in b.collect()], cols)
+    assert len(ra) == len(rb), f"row counts differ: {len(ra)} vs {len(rb)}"
+    for x, y in zip(ra, rb):
+        assert x == y, f"first difference:\n {x}\n {y}"
