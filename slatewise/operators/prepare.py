@@ -163,3 +163,25 @@ def select_features(
     for c, t in (casts or {}).items():
         out = out.withColumn(c, F.col(c).cast(t))
     return out
+
+
+def deduplicate(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
+    """One row per key: the first in `order` (a min over a struct, so a hot key is combined map-side)."""
+    rest = [c for c in df.columns if c not in keys]
+    first = F.min(F.struct(*[F.col(o).alias(f"_o{i}") for i, o in enumerate(order)], *[F.col(c) for c in rest])).alias("_r")
+    return df.groupBy(*keys).agg(first).select(*keys, *[F.col("_r")[c].alias(c) for c in rest])
+
+
+def row_range(df: DataFrame, order: list[str], skip: int = 0, n: int | None = None, index_col: str = "row_id") -> DataFrame:
+    """Contiguous 0-based row numbers in `order` and the rows numbered skip .. skip + n - 1.
+
+    `order` must make rows unique. Numbering uses the range-partitioned global
+    index, so no single task sees all rows.
+    """
+    from slatewise.operators.ordering import with_global_index
+
+    idx = with_global_index(df, order, index_col=index_col)
+    cond = F.col(index_col) >= skip
+    if n is not None:
+        cond = cond & (F.col(index_col) < skip + n)
+    return idx.filter(cond)

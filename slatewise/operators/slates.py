@@ -176,3 +176,25 @@ def ordered_concat(df: DataFrame, keys: list[str], value: str, order: list, sep:
     return df.groupBy(*keys).agg(
         F.array_join(F.transform(F.array_sort(F.collect_list(entry)), lambda e: e["_v"]), sep).alias(value)
     )
+
+
+def parse_list(df: DataFrame, col: str, sep: str = "|", kind: str = "string", out: str | None = None) -> DataFrame:
+    """Delimited text to an array of strings, longs or ints; null or empty text gives an empty array."""
+    parts = C.split_list(F.when(F.col(col) != "", F.col(col)), sep)
+    if kind == "long":
+        parts = F.transform(parts, lambda x: C.as_item_id(x))
+    elif kind == "int":
+        parts = F.transform(parts, lambda x: x.try_cast("int"))
+    empty = F.array().cast(f"array<{'bigint' if kind == 'long' else kind}>")
+    return df.withColumn(out or col, F.coalesce(parts, empty))
+
+
+def explode_list(df: DataFrame, col: str, out: str | None = None) -> DataFrame:
+    """One row per array element; empty and null arrays give no rows."""
+    return df.withColumn(out or col, F.explode(col))
+
+
+def multi_hot(catalog: DataFrame, vocabulary: list[str]) -> DataFrame:
+    """One 0/1 column per property name, all computed in one projection of the catalog row."""
+    props = C.property_set("properties")
+    return catalog.select("item_id", *[F.array_contains(props, name).cast("int").alias(name) for name in vocabulary])

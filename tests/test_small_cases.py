@@ -185,3 +185,19 @@ def test_verify_submission_each_check(spark):
                                 "user_id string, session_id string, timestamp long, step int, item_recommendations string, extra int")
     got = {r["check"]: (r["passed"], r["failures"]) for r in evaluate.verify_submission(sub, test).collect()}
     assert got == {"columns": (False, 1), "duplicates": (False, 1), "sessions": (False, 1)}
+
+
+def test_row_range_and_deduplicate(spark):
+    df = spark.createDataFrame([(k, i) for i in range(50) for k in ("a", "b")], "k string, i int")
+    got = [(r["row_id"], r["k"], r["i"]) for r in prepare.row_range(df, ["i", "k"], skip=10, n=4).orderBy("row_id").collect()]
+    assert got == [(10, "a", 5), (11, "b", 5), (12, "a", 6), (13, "b", 6)]
+    first = {r["k"]: r["i"] for r in prepare.deduplicate(df, ["k"], ["i"]).collect()}
+    assert first == {"a": 0, "b": 0}
+
+
+def test_parse_and_explode_lists(spark):
+    df = spark.createDataFrame([(1, "3|x|5"), (2, None), (3, "")], "id int, s string")
+    parsed = {r["id"]: r["s"] for r in slates.parse_list(df, "s", kind="long").collect()}
+    assert parsed == {1: [3, None, 5], 2: [], 3: []}
+    exploded = slates.explode_list(slates.parse_list(df, "s"), "s")
+    assert sorted(r["s"] for r in exploded.collect()) == ["3", "5", "x"]
