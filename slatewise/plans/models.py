@@ -311,7 +311,7 @@ def fit_rating_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     return _rating_model(spark, data_dir, False, 1 << 18, "fit_rating_logistic", lambda d: M.fit_token_logistic(d))
 
 
-def fit_rating_network(spark: SparkSession, data_dir: str, dims: int = 1 << 10) -> DataFrame:
+def fit_rating_network(spark: SparkSession, data_dir: str, dims: int = 1 << 9) -> DataFrame:
     """Dense network (100 hidden units) on hashed user, movie, genre and actor indicators."""
     return _rating_model(spark, data_dir, True, dims, "fit_rating_network", lambda d: M.fit_token_mlp(d, dims))
 
