@@ -344,9 +344,11 @@ def user_click_history(log: DataFrame) -> DataFrame:
 
 def longest_runs(log: DataFrame) -> DataFrame:
     """Longest block of consecutive same-action events per action type."""
-    w = session_window()
-    wa = Window.partitionBy("session_id", "action_type").orderBy(*SESSION_ORDER)
-    g = log.select("session_id", "action_type", (F.row_number().over(w) - F.row_number().over(wa)).alias("_grp"))
+    # Rows are numbered once; the per-action numbering follows that number, so rows tied on
+    # the session order are ordered the same way in both and a run is never split.
+    numbered = log.select("session_id", "action_type", F.row_number().over(session_window()).alias("_rn"))
+    wa = Window.partitionBy("session_id", "action_type").orderBy("_rn")
+    g = numbered.select("session_id", "action_type", (F.col("_rn") - F.row_number().over(wa)).alias("_grp"))
     runs = g.groupBy("session_id", "action_type", "_grp").agg(F.count("*").alias("_len"))
     return runs.groupBy("action_type").agg(F.max("_len").alias("longest"))
 

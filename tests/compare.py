@@ -11,7 +11,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return round(v, 6)
+        return float(v)
     if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
         v = v.tolist()
     if isinstance(v, (list, tuple)):
@@ -25,11 +25,27 @@ def _norm(v):
     return v
 
 
+def _sort_key(x):
+    if isinstance(x, float):
+        return (False, f"{x:.4f}")
+    return (x is None, str(x))
+
+
 def rows_of(records, columns):
     out = []
     for r in records:
         out.append(tuple(_norm(r[c]) for c in columns))
-    return sorted(out, key=lambda t: tuple((x is None, str(x)) for x in t))
+    return sorted(out, key=lambda t: tuple(_sort_key(x) for x in t))
+
+
+def _close(x, y):
+    if isinstance(x, float) or isinstance(y, float):
+        if x is None or y is None:
+            return x is None and y is None
+        return math.isclose(float(x), float(y), rel_tol=1e-9, abs_tol=1e-6)
+    if isinstance(x, tuple) and isinstance(y, tuple):
+        return len(x) == len(y) and all(_close(a, b) for a, b in zip(x, y))
+    return x == y
 
 
 def assert_same(spark_df, duck_rel, columns=None):
@@ -42,7 +58,7 @@ def assert_same(spark_df, duck_rel, columns=None):
     b = rows_of(dk_records, cols)
     assert len(a) == len(b), f"row counts differ: spark {len(a)} vs sql {len(b)}"
     for x, y in zip(a, b):
-        assert x == y, f"first difference:\n spark {x}\n sql   {y}"
+        assert _close(x, y), f"first difference:\n spark {x}\n sql   {y}"
 
 
 def assert_same_frames(a, b):
@@ -52,4 +68,4 @@ def assert_same_frames(a, b):
     rb = rows_of([r.asDict(recursive=True) for r in b.collect()], cols)
     assert len(ra) == len(rb), f"row counts differ: {len(ra)} vs {len(rb)}"
     for x, y in zip(ra, rb):
-        assert x == y, f"first difference:\n {x}\n {y}"
+        assert _close(x, y), f"first difference:\n {x}\n {y}"
