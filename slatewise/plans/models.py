@@ -8,9 +8,11 @@ writes its reports next to it, and returns the rows its purpose asks for.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import os
 
+from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +22,7 @@ from slatewise.operators import evaluate, items, prepare, ranking, sampling, sla
 from slatewise.plans import course, features
 from slatewise.plans.submissions import _write_submission
 from slatewise.sources import storage
-from slatewise.sources.tables import read_table
+from slatewise.sources.tables import read_table, table_path
 
 SIX_FEATURES = ["mean_price_difference", "n_clicks", "clicks_views_ratio", "position", "Rating", "Stars"]
 
@@ -38,14 +40,40 @@ def _report(folder: str, name: str, payload) -> None:
         json.dump(payload, fh, indent=1, default=float)
 
 
+def _fingerprint(spark: SparkSession, data_dir: str, tables: list[str], params: dict) -> str:
+    """Identity of a model's inputs: each table's size and modification time, plus the parameters."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    parts = []
+    for t in tables:
+        path = jvm.org.apache.hadoop.fs.Path(table_path(data_dir, t))
+        fs = path.getFileSystem(conf)
+        parts.append([str(path), fs.getContentSummary(path).getLength(), fs.getFileStatus(path).getModificationTime()])
+    return hashlib.sha1(json.dumps([parts, params], sort_keys=True).encode()).hexdigest()[:16]
+
+
 def gbt_training(spark: SparkSession, data_dir: str, max_iter: int = 40):
-    """Candidate table, validation flag and fitted boosted trees."""
+    """Candidate table, validation flag and boosted trees, fitted once per distinct input.
+
+    The fitted model is saved under the checkpoint root, keyed by the inputs'
+    fingerprint, so jobs that need the same model (the ranker and the
+    feature-importance report) train it only once.
+    """
     folder = storage.run_folder(spark, "gbt_click_ranking")
     cands = _materialise(spark, features.candidate_features(spark, data_dir), folder, "candidates")
     train = cands.filter(F.col("split") == "train")
     lasts = sampling.last_per_group(train, "session_id", ["timestamp", "step"], []).withColumn("_val", F.lit(True))
     train = train.join(lasts, ["session_id", "timestamp", "step"], "left").withColumn("is_val", F.coalesce("_val", F.lit(False))).drop("_val")
-    model = M.fit_click_gbt(train, features.FEATURE_COLUMNS, "label", val_flag="is_val", max_iter=max_iter)
+    key = _fingerprint(spark, data_dir, ["train_sessions", "test_sessions", "item_metadata"], {"max_iter": max_iter, "features": features.FEATURE_COLUMNS})
+    model_dir = os.path.join(storage.checkpoint_root(spark), "slatewise", "models", "gbt_click", key)
+    try:
+        model = GBTClassificationModel.load(model_dir)
+    except Exception:
+        model = M.fit_click_gbt(train, features.FEATURE_COLUMNS, "label", val_flag="is_val", max_iter=max_iter)
+        try:
+            model.save(model_dir)
+        except Exception:
+            pass  # another job saved the same model first; this fit is identical
     return folder, cands, train, model
 
 

@@ -91,7 +91,7 @@ FROM c LEFT JOIN v ON c.session_id = v.session_id AND c.timestamp = v.timestamp
 MASK_LAST_CLICKOUT_SQL = """
 WITH c AS (SELECT DISTINCT * FROM train_sessions WHERE action_type = 'clickout item' AND reference IS NOT NULL),
 r AS (SELECT *, row_number() OVER (PARTITION BY session_id ORDER BY timestamp DESC, step DESC, reference DESC,
-                                   impressions DESC NULLS LAST, prices DESC NULLS LAST) AS k FROM c)
+                                   impressions DESC NULLS LAST, prices DESC NULLS LAST, user_id DESC) AS k FROM c)
 SELECT user_id, session_id, timestamp, step,
   CASE WHEN regexp_full_match(reference, '[0-9]+') THEN try_cast(reference AS BIGINT) END AS reference, impressions, prices
 FROM r WHERE k = 1
