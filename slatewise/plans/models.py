@@ -52,7 +52,7 @@ def _fingerprint(spark: SparkSession, data_dir: str, tables: list[str], params:
     return hashlib.sha1(json.dumps([parts, params], sort_keys=True).encode()).hexdigest()[:16]
 
 
-def gbt_training(spark: SparkSession, data_dir: str, max_iter: int = 40):
+def gbt_training(spark: SparkSession, data_dir: str, max_iter: int = 25):
     """Candidate table, validation flag and boosted trees, fitted once per distinct input.
 
     The fitted model is saved under the checkpoint root, keyed by the inputs'
