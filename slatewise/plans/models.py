@@ -33,11 +33,9 @@ def _materialise(spark: SparkSession, df: DataFrame, folder: str, name: str) ->
     return spark.read.parquet(path)
 
 
-def _report(folder: str, name: str, payload) -> None:
-    if "://" in folder:
-        return
-    with open(os.path.join(folder, name), "w") as fh:
-        json.dump(payload, fh, indent=1, default=float)
+def _report(spark: SparkSession, folder: str, name: str, payload) -> None:
+    """Write a job's report (metrics, importances) as JSON next to its outputs."""
+    storage.write_small_text(spark, os.path.join(folder, name), json.dumps(payload, indent=1, default=float))
 
 
 def _fingerprint(spark: SparkSession, data_dir: str, tables: list[str], params: dict) -> str:
@@ -87,7 +85,7 @@ def gbt_click_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     val = M.score(model, train.filter("is_val"), features.FEATURE_COLUMNS)
     val_mrr = evaluate.mrr_of_labels(val, "probability", ["session_id", "timestamp", "step"]).agg(F.avg("rr")).first()[0]
     imp = sorted(M.feature_importance(model, features.FEATURE_COLUMNS), key=lambda t: (-t[1], t[0]))
-    _report(folder, "report.json", {"validation_mrr": val_mrr, "trees": model.getNumTrees, "importances": imp})
+    _report(spark, folder, "report.json", {"validation_mrr": val_mrr, "trees": model.getNumTrees, "importances": imp})
     test = M.score(model, cands.filter(F.col("split") == "test"), features.FEATURE_COLUMNS)
     storage.write_parquet(
         test.select(F.col("probability").alias("score"), "session_id", "item_id", "step"), os.path.join(folder, "scores")
@@ -140,7 +138,7 @@ def logistic_click_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     model = M.fit_click_logistic(tr.filter(F.col("split") == "train"), SIX_FEATURES)
     held = M.score(model, tr.filter(F.col("split") == "test"), SIX_FEATURES)
     report = [r.asDict() for r in evaluate.classification_report(held).collect()]
-    _report(folder, "holdout_report.json", report)
+    _report(spark, folder, "holdout_report.json", report)
     scored = M.score(model, _test_targets_six(spark, data_dir, train, catalog), SIX_FEATURES)
     return _write_submission(spark, ranking.rank_by_score(scored, "probability"), "logistic_click_ranking")
 
@@ -262,13 +260,13 @@ def _slot_split(spark: SparkSession, data_dir: str):
     return folder, wide
 
 
-def _slot_report(folder: str, pred: DataFrame, train: DataFrame, name: str):
+def _slot_report(spark: SparkSession, folder: str, pred: DataFrame, train: DataFrame, name: str):
     p = pred.withColumn("label", F.col("slot")).withColumn("predicted", F.col("predicted_slot"))
     classes = tuple(range(1, 26))
     report = [r.asDict() for r in evaluate.classification_report(p, classes=classes).filter(F.col("name").isin("macro", "weighted")).collect()]
     confusion = [r.asDict() for r in p.groupBy("label", "predicted").count().collect()]
     top = train.groupBy("slot").count().orderBy(F.desc("count"), "slot").first()
-    _report(folder, name, {"report": report, "confusion": confusion, "majority_slot": top["slot"] if top else None})
+    _report(spark, folder, name, {"report": report, "confusion": confusion, "majority_slot": top["slot"] if top else None})
 
 
 def clicked_slot_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -277,7 +275,7 @@ def clicked_slot_model(spark: SparkSession, data_dir: str) -> DataFrame:
     train = wide.filter(F.col("split") == "train")
     model = M.fit_slot_forest(train, slot_features())
     pred = M.predict_slot(model, wide.filter(F.col("split") == "test"), slot_features())
-    _slot_report(folder, pred, train, "slot_model_report.json")
+    _slot_report(spark, folder, pred, train, "slot_model_report.json")
     return pred.select("session_id", "timestamp", "step", "slot", "predicted_slot")
 
 
@@ -287,7 +285,7 @@ def fit_decision_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     train = wide.filter(F.col("split") == "train")
     model = M.fit_slot_tree(train, slot_features())
     pred = M.predict_slot(model, wide.filter(F.col("split") == "test"), slot_features())
-    _slot_report(folder, pred, train, "tree_report.json")
+    _slot_report(spark, folder, pred, train, "tree_report.json")
     return pred.select("session_id", "timestamp", "step", "slot", "predicted_slot")
 
 
@@ -330,7 +328,7 @@ def _rating_model(spark: SparkSession, data_dir: str, actors: bool, dims: int, j
     model = fit(data.filter(F.col("split") == "train"))
     held = M.positive_probability(model.transform(data.filter(F.col("split") == "test")))
     auc = evaluate.roc_auc(held.select(F.col("liked").alias("label"), F.col("probability").alias("score"))).first()
-    _report(folder, "holdout_auc.json", auc.asDict())
+    _report(spark, folder, "holdout_auc.json", auc.asDict())
     return held.select("user_id", "movie_id", "liked", "probability")
 
 
@@ -370,5 +368,5 @@ def fit_wide_deep(spark: SparkSession, data_dir: str, mode: str = "both", bucket
         F.sqrt(F.avg((F.lit(mean) - F.col("rating")) ** 2)).alias("rmse_mean"),
         F.sqrt(F.avg(F.when(F.col("_tail"), (F.col("predicted") - F.col("rating")) ** 2))).alias("rmse_tail"),
     ).first()
-    _report(folder, "errors.json", err.asDict())
+    _report(spark, folder, "errors.json", err.asDict())
     return held.select("user_id", "movie_id", "rating", "predicted")

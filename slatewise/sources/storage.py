@@ -31,11 +31,28 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+def _hadoop_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
 def run_folder(spark: SparkSession, job: str) -> str:
-    """A new, empty folder for one run of `job` under the checkpoint root."""
+    """A new, empty folder for one run of `job` under the checkpoint root (on whatever filesystem it names)."""
     path = os.path.join(checkpoint_root(spark), "slatewise", job, "run-" + uuid.uuid4().hex[:12])
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
+    p, fs = _hadoop_path(spark, path)
+    fs.mkdirs(p)
+    return path
+
+
+def write_small_text(spark: SparkSession, path: str, text: str) -> str:
+    """Write a short report file through the cluster filesystem (never over an existing file)."""
+    p, fs = _hadoop_path(spark, path)
+    out = fs.create(p, False)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
     return path
 
 
