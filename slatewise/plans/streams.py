@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from slatewise.plans.submissions import POPULARITY_SUBMISSION_SQL
