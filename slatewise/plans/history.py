@@ -221,9 +221,8 @@ SELECT user_id, session_id, timestamp, step, position::INT AS position, (ln IS N
 """
 
 LONGEST_RUNS_SQL = f"""
-WITH t AS (SELECT session_id, action_type,
-  row_number() OVER (PARTITION BY session_id {_ORD}) - row_number() OVER (PARTITION BY session_id, action_type {_ORD}) AS g
-  FROM {_T}),
+WITH n AS (SELECT session_id, action_type, row_number() OVER (PARTITION BY session_id {_ORD}) AS rn FROM {_T}),
+t AS (SELECT session_id, action_type, rn - row_number() OVER (PARTITION BY session_id, action_type ORDER BY rn) AS g FROM n),
 r AS (SELECT action_type, count(*) AS len FROM t GROUP BY session_id, action_type, g)
 SELECT action_type, max(len) AS longest FROM r GROUP BY action_type
 """
