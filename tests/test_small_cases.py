@@ -201,3 +201,17 @@ def test_parse_and_explode_lists(spark):
     assert parsed == {1: [3, None, 5], 2: [], 3: []}
     exploded = slates.explode_list(slates.parse_list(df, "s"), "s")
     assert sorted(r["s"] for r in exploded.collect()) == ["3", "5", "x"]
+
+
+def test_blocked_pairs_are_exact_and_spread_a_large_session(spark):
+    from slatewise.operators import pairs
+
+    # one large session of 300 items and a small one of 3, made up for the test
+    rows = [("big", i) for i in range(300)] + [("small", i) for i in (1, 2, 3)]
+    members = spark.createDataFrame(rows, "session_id string, item_id long")
+    p = pairs.blocked_pairs(members, "session_id", "item_id", block=50)
+    assert p.filter(F.col("session_id") == "big").count() == 300 * 299
+    assert p.filter(F.col("session_id") == "small").count() == 6
+    assert p.filter(F.col("item_a") == F.col("item_b")).count() == 0
+    counts = {(r["item_a"], r["item_b"]): r["sessions"] for r in pairs.cooccurrence_counts(members, "session_id", "item_id", 50).collect()}
+    assert counts[(1, 2)] == 2 and counts[(2, 1)] == 2 and counts[(10, 11)] == 1
