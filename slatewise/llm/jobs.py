@@ -10,10 +10,14 @@ from pyspark.sql import functions as F
 from slatewise.llm.byte_pairs import decode_ids, encode_texts, load_ranks
 from slatewise.llm.decontamination import find_contamination
 from slatewise.llm.lines import remove_repeated_lines
+from slatewise.llm.matches import labelled
 from slatewise.llm.paragraphs import repeated_paragraphs
+from slatewise.llm.personal_data import find_personal_data
 from slatewise.llm.repetition import repetition_quality
+from slatewise.llm.secrets import find_secrets
 from slatewise.llm.similarity import similar_documents
 from slatewise.llm.storage import read
+from slatewise.llm.substrings import remove_repeated_bytes
 from slatewise.llm.toxicity import THRESHOLD, fit_toxicity, score_toxicity
 
 
@@ -77,3 +81,37 @@ def line_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 def paragraph_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Paragraphs that repeat or nearly repeat an earlier one, with the copy that is kept."""
     return repeated_paragraphs(read(spark, data_dir, "documents"))
+
+
+def secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets in every document: counts by format, and the places of all of them."""
+    found = find_secrets(read(spark, data_dir, "documents"))
+    return found.select(
+        "doc_id",
+        *(F.size(kind).cast("long").alias(f"n_{kind}") for kind in ("assign", "access", "hex")),
+        F.sha2(labelled(["assign", "access", "hex"], by_start=True), 256).alias("base_sha256"),
+        labelled(["assign", "access", "hex", "entropy"], by_start=True).alias("spans"),
+    )
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document: counts by format, and the places of all of it and of revealing terms."""
+    found = find_personal_data(read(spark, data_dir, "documents"))
+    return found.select(
+        "doc_id",
+        *(F.size(kind).cast("long").alias(f"n_{kind}") for kind in ("email", "ip", "card", "phone")),
+        F.sha2(labelled(["email", "ip", "card", "phone"], by_start=False), 256).alias("base_sha256"),
+        labelled(["email", "ip", "card", "phone", "term"], by_start=False).alias("spans"),
+    )
+
+
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes of every document that 50-byte strings of earlier documents cover, and a digest of what is left."""
+    cut = remove_repeated_bytes(read(spark, data_dir, "documents"))
+    return cut.select(
+        "doc_id",
+        (F.length("kept") + F.col("n_removed")).cast("long").alias("n_bytes"),
+        "n_removed",
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )

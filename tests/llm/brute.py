@@ -2,7 +2,7 @@
 
 import hashlib
 import re
-from collections import Counter, defaultdict
+from collections import Counter
 
 SPACED = re.compile(r"[^\x20\x09-\x0D]+")
 ALNUM = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -91,8 +91,32 @@ def repeated_bytes(rows, size=50):
     return out
 
 
-def token_order(text):
-    groups = defaultdict(list)
-    for i, word in enumerate(SPACED.findall(text)):
-        groups[word].append(i)
-    return groups
+def secret_spans(text):
+    text = text or ""
+    rule = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+    found = [(m.start(), 0, m.end()) for m in re.finditer(rule, text, re.I | re.A) if len(m[2]) >= 6]
+    found += [(m.start(), 1, m.end()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 20]
+    found += [(m.start(), 2, m.end()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 24]
+    counts = [sum(kind == k for _, kind, _ in found) for k in range(3)]
+    names = ("assign", "access", "hex")
+    return (*counts, sha(",".join(f"{names[k]}:{a}:{b}" for a, k, b in sorted(found))))
+
+
+def luhn(digits):
+    total = 0
+    for i, d in enumerate(reversed(digits)):
+        d = int(d) * (1 + i % 2)
+        total += d - 9 if d > 9 else d
+    return total % 10 == 0
+
+
+def personal_spans(text):
+    text = text or ""
+    rules = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m: True),
+        "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda m: all(int(p) <= 255 for p in m.split("."))),
+        "card": (r"[0-9]([\x20-]?[0-9])+", lambda m: 16 <= len(d := re.sub("[^0-9]", "", m)) <= 19 and luhn(d)),
+        "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda m: 8 <= len(re.sub("[^0-9]", "", m)) <= 15),
+    }
+    found = {k: [m.span() for m in re.finditer(rule, text) if good(m[0])] for k, (rule, good) in rules.items()}
+    return (*map(len, found.values()), sha(",".join(f"{k}:{a}:{b}" for k, spans in found.items() for a, b in spans)))
