@@ -56,9 +56,10 @@ def _sliding(best: np.ufunc, values: np.ndarray) -> np.ndarray:
     return best(values[: len(values) - rest], values[rest:])
 
 
-def cover_ranks(words: np.ndarray, size: int) -> np.ndarray:
-    """Rank of each sample position by its next 56 bytes; ``words`` has the first seven bytes at each position."""
-    at = np.flatnonzero(np.isin(np.arange(size) % PERIOD, COVER))
+def cover_ranks(words: np.ndarray, near: np.ndarray) -> np.ndarray:
+    """Rank of each sample position marked in ``near`` by its next 56 bytes; ``words`` has seven bytes at each position."""
+    size = len(near)
+    at = np.flatnonzero(near & np.isin(np.arange(size) % PERIOD, COVER))
     ranks = np.zeros(size + 8 * PERIOD, np.int64)
     ranks[at] = np.unique(words[at], return_inverse=True)[1] + 1
     for step in (PERIOD, 2 * PERIOD, 4 * PERIOD):
@@ -105,8 +106,15 @@ def repeated_windows(data: np.ndarray, valid: np.ndarray, doc: np.ndarray) -> np
     words = np.zeros(size + LENGTH, np.int64)
     for k in range(PERIOD):
         words[:size] |= padded[k : k + size] << (8 * (PERIOD - 1 - k))
-    ranks = cover_ranks(words, size)
     marked = np.zeros(size, bool)
+    # Most suffixes have no partner, which their first and last seven bytes show without sorting.
+    ends = tb.mix(words[valid].view(np.uint64) ^ (words[valid + LENGTH - PERIOD].view(np.uint64) << np.uint64(8))) >> np.uint64(42)
+    valid = valid[np.bincount(ends.view(np.int64), minlength=1 << 22)[ends.view(np.int64)] > 1]
+    if not len(valid):
+        return marked
+    starts = np.zeros(size, bool)
+    starts[valid] = True
+    ranks = cover_ranks(words, tb.covered(starts, LENGTH + 2 * PERIOD, size))
     lead = data[valid].astype(np.int64)
     cuts, total = [0], 0
     for value, count in enumerate(np.bincount(lead, minlength=256).tolist()):
@@ -114,6 +122,7 @@ def repeated_windows(data: np.ndarray, valid: np.ndarray, doc: np.ndarray) -> np
             cuts.append(value)
             total = 0
         total += count
+    # One bucket of suffixes at a time, by their first byte.
     for low, high in zip(cuts, [*cuts[1:], 256]):
         suffixes = sort_bucket(valid[(lead >= low) & (lead < high)], words, ranks)
         if not len(suffixes):
@@ -183,23 +192,27 @@ def _anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _regions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows (key, doc, text, [(at, home)]) to one row for each stretch of a text that shares anchors of one home."""
+    """Rows (key, doc, text, places, homes) to one row for each stretch of a text that shares anchors of one home."""
     for batch in batches:
-        out = []
-        for key, doc, data, shared in zip(*(column.to_pylist() for column in batch.columns)):
-            open_: dict[int, list[int]] = {}
-            for at, home in sorted((s["at"], s["home"]) for s in shared):
-                start, end = max(0, at - REACH), min(len(data), at + LENGTH)
-                if home in open_ and start <= open_[home][1]:
-                    open_[home][1] = end
-                    continue
-                if home in open_:
-                    a, b = open_[home]
-                    out.append((home, key, doc, a, data[a:b]))
-                open_[home] = [start, end]
-            out += [(home, key, doc, a, data[a:b]) for home, (a, b) in open_.items()]
-        kinds = [pa.int64()] * 4 + [pa.binary()]
-        yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in out], kinds[i]) for i in range(5)], ["home", "key", "doc", "start", "part"])
+        places, homes = batch.column(3), batch.column(4)
+        row = np.repeat(np.arange(batch.num_rows), np.diff(places.offsets.to_numpy()))
+        at, home = places.flatten().to_numpy(), homes.flatten().to_numpy()
+        order = np.lexsort((at, home, row))
+        row, at, home = row[order], at[order].astype(np.int64), home[order]
+        texts = batch.column(2).to_pylist()
+        lengths = np.array([len(text) for text in texts])
+        start, end = np.maximum(at - REACH, 0), np.minimum(at + LENGTH, lengths[row])
+        opens = np.concatenate([[True], (row[1:] != row[:-1]) | (home[1:] != home[:-1]) | (start[1:] > end[:-1])])
+        first = np.flatnonzero(opens)
+        start, end, row, home = start[first], end[np.append(first[1:], len(end)) - 1], row[first], home[first]
+        for low in range(0, len(row), 20_000):
+            cut = slice(low, low + 20_000)
+            parts = [texts[r][a:b] for r, a, b in zip(row[cut].tolist(), start[cut].tolist(), end[cut].tolist())]
+            of = pa.array(row[cut])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(home[cut]), batch.column(0).take(of), batch.column(1).take(of), pa.array(start[cut]), pa.array(parts, pa.binary())],
+                ["home", "key", "doc", "start", "part"],
+            )
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -243,7 +256,7 @@ def remove_repeated_bytes(docs: DataFrame) -> DataFrame:
     )
     regions = (
         texts.dropDuplicates(["key"]).join(stored(shared, "anchors"), "key")
-        .select("key", F.coalesce("doc_id", F.lit(_LAST)).alias("doc"), "data", "shared")
+        .select("key", F.coalesce("doc_id", F.lit(_LAST)).alias("doc"), "data", "shared.at", "shared.home")
         .mapInArrow(_regions, "home long, key long, doc long, start long, part binary")
     )
     runs = regions.repartition("home").sortWithinPartitions("home").mapInArrow(_compare_groups, "key long, start long, end long")

@@ -180,11 +180,9 @@ def repeated(values: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 
 def covered(flags: np.ndarray, size: int, count: int) -> np.ndarray:
-    """Mark the ``count`` positions that lie in a flagged window of ``size`` positions."""
-    steps = np.zeros(count + 1, np.int64)
+    """Mark those of ``count`` positions that lie in a flagged window of ``size`` positions."""
     at = np.flatnonzero(flags)
-    np.add.at(steps, at, 1)
-    np.add.at(steps, at + size, -1)
+    steps = np.bincount(at, minlength=count + 1) - np.bincount(np.minimum(at + size, count), minlength=count + 1)
     return np.cumsum(steps[:-1]) > 0
 
 
