@@ -57,10 +57,13 @@ def score_submission(submission: DataFrame, truth: DataFrame, objective=None) ->
     )
 
 
-def verify_submission(submission: DataFrame, test_log: DataFrame) -> DataFrame:
-    """Three checks: exact column set, no repeated session, same sessions as the targets."""
+def verify_submission(submission: DataFrame, test_log: DataFrame, given_columns: list[str] | None = None) -> DataFrame:
+    """Three checks: exact column set, no repeated session, same sessions as the targets.
+
+    `given_columns` are the columns of the file as handed in, if `submission` was read with a schema of its own.
+    """
     spark = submission.sparkSession
-    cols = set(submission.columns)
+    cols = set(given_columns or submission.columns)
     want = set(SUBMISSION_COLUMNS)
     col_failures = len(want - cols) + len(cols - want)
     columns_row = spark.createDataFrame(

@@ -64,8 +64,9 @@ def rank_by_popularity(target_cands: DataFrame, popularity: DataFrame) -> DataFr
 
 
 def zscore(c: str, stats_alias: str):
-    """(x - mean) / sample standard deviation, using a one-row stats table."""
-    return (F.col(c) - F.col(f"{stats_alias}_mean_{c}")) / F.col(f"{stats_alias}_sd_{c}")
+    """(x - mean) / sample standard deviation, using a one-row stats table; 0 if all values are equal."""
+    mean, deviation = F.col(f"{stats_alias}_mean_{c}"), F.col(f"{stats_alias}_sd_{c}")
+    return F.when(deviation > 0, (F.col(c) - mean) / deviation).when(F.col(c).isNotNull(), 0.0)
 
 
 def rank_by_blend(target_cands: DataFrame, clicks: DataFrame, catalog: DataFrame, price_sign: float = -1.0) -> DataFrame:
@@ -106,6 +107,12 @@ def rank_by_typical_price(target_cands: DataFrame) -> DataFrame:
     return rank_by_score(target_cands.withColumn("_neg_dist", -F.col("price_distance")), "_neg_dist")
 
 
+def for_every_target(ranked: DataFrame, test_log: DataFrame) -> DataFrame:
+    """The ranked lists with a row for every target of the log; a target without a slate has a null list."""
+    targets = prepare.targets(test_log).select(*schemas.CLICKOUT_KEY)
+    return targets.join(ranked, schemas.CLICKOUT_KEY, "left").select(*schemas.CLICKOUT_KEY, "item_recommendations")
+
+
 def best_scores(scores: DataFrame) -> DataFrame:
     """One score per (session_id, step, item_id): the highest non-null one, else null."""
     return scores.groupBy("session_id", "step", "item_id").agg(F.max("score").alias("score"))

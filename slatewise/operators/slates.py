@@ -73,7 +73,7 @@ def pad_slates(clickouts: DataFrame, width: int = 25, fill: int = -1, keep: list
 
 def slate_prices(prices: str = "prices", impressions: str = "impressions"):
     """Price list cut to the slate's length, so stray extra prices never count."""
-    return F.slice(C.int_list(prices), 1, F.greatest(F.size(C.split_list(impressions)), F.lit(1)))
+    return F.slice(C.int_list(prices), 1, F.greatest(F.size(C.split_list(impressions)), F.lit(0)))
 
 
 def mean_price(prices: str = "prices", impressions: str = "impressions"):
@@ -90,7 +90,7 @@ def widen_slates(clickouts: DataFrame, width: int = 25, keep: list[str] | None =
     base = clickouts.select(
         *keep,
         C.long_list("impressions").alias("_items"),
-        C.int_list("prices").alias("_prices"),
+        slate_prices().alias("_prices"),
         mean_price("prices").alias("mean_price"),
     )
     slots = []

@@ -8,11 +8,9 @@ writes its reports next to it, and returns the rows its purpose asks for.
 
 from __future__ import annotations
 
-import hashlib
 import json
 import os
 
-from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,9 +18,10 @@ from slatewise.functions import columns as C
 from slatewise.ml import models as M
 from slatewise.operators import evaluate, items, prepare, ranking, sampling, slates
 from slatewise.plans import course, features
+from slatewise.plans.catalog import top_properties
 from slatewise.plans.submissions import _write_submission
 from slatewise.sources import storage
-from slatewise.sources.tables import read_table, table_path
+from slatewise.sources.tables import read_table
 
 SIX_FEATURES = ["mean_price_difference", "n_clicks", "clicks_views_ratio", "position", "Rating", "Stars"]
 
@@ -38,40 +37,14 @@ def _report(spark: SparkSession, folder: str, name: str, payload) -> None:
     storage.write_small_text(spark, os.path.join(folder, name), json.dumps(payload, indent=1, default=float))
 
 
-def _fingerprint(spark: SparkSession, data_dir: str, tables: list[str], params: dict) -> str:
-    """Identity of a model's inputs: each table's size and modification time, plus the parameters."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    parts = []
-    for t in tables:
-        path = jvm.org.apache.hadoop.fs.Path(table_path(data_dir, t))
-        fs = path.getFileSystem(conf)
-        parts.append([str(path), fs.getContentSummary(path).getLength(), fs.getFileStatus(path).getModificationTime()])
-    return hashlib.sha1(json.dumps([parts, params], sort_keys=True).encode()).hexdigest()[:16]
-
-
 def gbt_training(spark: SparkSession, data_dir: str, max_iter: int = 25):
-    """Candidate table, validation flag and boosted trees, fitted once per distinct input.
-
-    The fitted model is saved under the checkpoint root, keyed by the inputs'
-    fingerprint, so jobs that need the same model (the ranker and the
-    feature-importance report) train it only once.
-    """
+    """Candidate table, validation flag and boosted trees, fitted on the candidates of the training log."""
     folder = storage.run_folder(spark, "gbt_click_ranking")
     cands = _materialise(spark, features.candidate_features(spark, data_dir), folder, "candidates")
     train = cands.filter(F.col("split") == "train")
     lasts = sampling.last_per_group(train, "session_id", ["timestamp", "step"], []).withColumn("_val", F.lit(True))
     train = train.join(lasts, ["session_id", "timestamp", "step"], "left").withColumn("is_val", F.coalesce("_val", F.lit(False))).drop("_val")
-    key = _fingerprint(spark, data_dir, ["train_sessions", "test_sessions", "item_metadata"], {"max_iter": max_iter, "features": features.FEATURE_COLUMNS})
-    model_dir = os.path.join(storage.checkpoint_root(spark), "slatewise", "models", "gbt_click", key)
-    try:
-        model = GBTClassificationModel.load(model_dir)
-    except Exception:
-        model = M.fit_click_gbt(train, features.FEATURE_COLUMNS, "label", val_flag="is_val", max_iter=max_iter)
-        try:
-            model.save(model_dir)
-        except Exception:
-            pass  # another job saved the same model first; this fit is identical
+    model = M.fit_click_gbt(train, features.FEATURE_COLUMNS, "label", val_flag="is_val", max_iter=max_iter)
     return folder, cands, train, model
 
 
@@ -90,7 +63,8 @@ def gbt_click_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     storage.write_parquet(
         test.select(F.col("probability").alias("score"), "session_id", "item_id", "step"), os.path.join(folder, "scores")
     )
-    return _write_submission(spark, ranking.rank_by_score(test, "probability"), "gbt_click_ranking")
+    ranked = ranking.for_every_target(ranking.rank_by_score(test, "probability"), read_table(spark, data_dir, "test_sessions"))
+    return _write_submission(spark, ranked, "gbt_click_ranking")
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,7 +114,8 @@ def logistic_click_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     report = [r.asDict() for r in evaluate.classification_report(held).collect()]
     _report(spark, folder, "holdout_report.json", report)
     scored = M.score(model, _test_targets_six(spark, data_dir, train, catalog), SIX_FEATURES)
-    return _write_submission(spark, ranking.rank_by_score(scored, "probability"), "logistic_click_ranking")
+    ranked = ranking.for_every_target(ranking.rank_by_score(scored, "probability"), read_table(spark, data_dir, "test_sessions"))
+    return _write_submission(spark, ranked, "logistic_click_ranking")
 
 
 def score_candidates(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
@@ -208,7 +183,8 @@ def fit_incremental(spark: SparkSession, data_dir: str, batches: int = 10, rate:
 
 # --- clicked slot ----------------------------------------------------------------
 
-AMENITIES = ["Shower", "Washing Machine", "Fridge", "Air Conditioning", "Car Park"]
+# Number of catalog properties that the slot models see: those whose items turn views into clicks best.
+N_AMENITIES = 5
 
 
 def wide_clickouts(spark: SparkSession, data_dir: str, width: int = 25) -> DataFrame:
@@ -216,6 +192,8 @@ def wide_clickouts(spark: SparkSession, data_dir: str, width: int = 25) -> DataF
     train = prepare.distinct_rows(read_table(spark, data_dir, "train_sessions"))
     catalog = read_table(spark, data_dir, "item_metadata")
     key = ["user_id", "session_id", "timestamp", "step"]
+    best = [row.property for row in top_properties(spark, data_dir, k=N_AMENITIES).orderBy("rank").collect()]
+    amenities = [*best, *[""] * (N_AMENITIES - len(best))]  # an empty name is no item's property
     clicks = prepare.clicks(train)
     clicks = clicks.withColumn("slot", F.array_position(C.split_list("impressions"), F.col("reference")).cast("int")).filter(
         F.col("slot") > 0
@@ -226,10 +204,10 @@ def wide_clickouts(spark: SparkSession, data_dir: str, width: int = 25) -> DataF
         "item_id",
         C.max_stars(props).alias("stars"),
         C.rating_grade(props).alias("grade"),
-        *[F.array_contains(props, a).cast("int").alias(f"a{i}") for i, a in enumerate(AMENITIES)],
+        *[F.array_contains(props, a).cast("int").alias(f"a{i}") for i, a in enumerate(amenities)],
     )
     j = cands.join(cat, "item_id", "left").withColumn("price_distance", F.col("price") - F.col("mean_price"))
-    cols = ["item_id", "price", "price_distance", "stars", "grade"] + [f"a{i}" for i in range(len(AMENITIES))]
+    cols = ["item_id", "price", "price_distance", "stars", "grade"] + [f"a{i}" for i in range(N_AMENITIES)]
     # one sorted array of slot structs per click-out; slot i is element i - 1 (positions are 1..n)
     per = j.groupBy(*key).agg(
         F.first("slot").alias("slot"),
@@ -249,7 +227,7 @@ def wide_clickouts(spark: SparkSession, data_dir: str, width: int = 25) -> DataF
 
 
 def slot_features(width: int = 25) -> list[str]:
-    cols = ["item_id", "price", "price_distance", "stars", "grade"] + [f"a{i}" for i in range(len(AMENITIES))]
+    cols = ["item_id", "price", "price_distance", "stars", "grade"] + [f"a{i}" for i in range(N_AMENITIES)]
     return ["step", "platform_code", "device_code", "hour"] + [f"{c}_{i}" for i in range(1, width + 1) for c in cols]
 
 

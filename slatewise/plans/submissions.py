@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from slatewise.operators import evaluate, items, prepare, ranking
 from slatewise.sources import storage
-from slatewise.sources.tables import read_table
+from slatewise.sources.tables import read_table, table_path
 
 SUBMISSION_COLUMNS = evaluate.SUBMISSION_COLUMNS
 
@@ -34,7 +34,7 @@ def popularity_ranking(spark: SparkSession, data_dir: str, days: float = 7) -> D
     test = read_table(spark, data_dir, "test_sessions")
     recent = prepare.recent_events(prepare.clicks(prepare.distinct_rows(train)), days, reference=train)
     pop = items.item_popularity(recent)
-    return ranking.rank_by_popularity(ranking.target_candidates(test), pop)
+    return ranking.for_every_target(ranking.rank_by_popularity(ranking.target_candidates(test), pop), test)
 
 
 def popularity_submission(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,20 +53,20 @@ def blend_submission(spark: SparkSession, data_dir: str, price_sign: float = -1.
     test = read_table(spark, data_dir, "test_sessions")
     catalog = read_table(spark, data_dir, "item_metadata")
     clicks = prepare.clicks(prepare.distinct_rows(train))
-    return ranking.rank_by_blend(ranking.target_candidates(test), clicks, catalog, price_sign).select(*SUBMISSION_COLUMNS)
+    return ranking.for_every_target(ranking.rank_by_blend(ranking.target_candidates(test), clicks, catalog, price_sign), test)
 
 
 def typical_price_submission(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank each target slate by closeness of price to the slate's mean price."""
     test = read_table(spark, data_dir, "test_sessions")
-    return ranking.rank_by_typical_price(ranking.target_candidates(test)).select(*SUBMISSION_COLUMNS)
+    return ranking.for_every_target(ranking.rank_by_typical_price(ranking.target_candidates(test)), test)
 
 
 def score_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn stored per-candidate model scores into a submission and write it."""
     test = read_table(spark, data_dir, "test_sessions")
     scores = read_table(spark, data_dir, "candidate_scores")
-    ranked = ranking.rank_by_candidate_scores(ranking.target_candidates(test), scores)
+    ranked = ranking.for_every_target(ranking.rank_by_candidate_scores(ranking.target_candidates(test), scores), test)
     return _write_submission(spark, ranked, "score_ranking")
 
 
@@ -75,7 +75,7 @@ def attach_submission_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     test = read_table(spark, data_dir, "test_sessions")
     scores = read_table(spark, data_dir, "candidate_scores")
     template = read_table(spark, data_dir, "submission")
-    ranked = ranking.rank_by_candidate_scores(ranking.target_candidates(test), scores)
+    ranked = ranking.for_every_target(ranking.rank_by_candidate_scores(ranking.target_candidates(test), scores), test)
     return ranking.attach_submission_keys(template, ranked)
 
 
@@ -83,7 +83,8 @@ def verify_submission(spark: SparkSession, data_dir: str) -> DataFrame:
     """Column, duplicate and session-set checks of the given submission."""
     sub = read_table(spark, data_dir, "submission")
     test = read_table(spark, data_dir, "test_sessions")
-    return evaluate.verify_submission(sub, test)
+    given = spark.read.parquet(table_path(data_dir, "submission")).columns  # as handed in, before the schema applies
+    return evaluate.verify_submission(sub, test, given)
 
 
 def score_submission(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,6 +143,17 @@ def popularity_mrr(spark: SparkSession, data_dir: str) -> DataFrame:
 # SQL (DuckDB dialect, tables as views under their own names) stating what the
 # jobs above return; the test suite runs both and compares.
 
+
+def _every_target_sql(ranked: str) -> str:
+    return f"""
+WITH ranked AS ({ranked})
+SELECT user_id, session_id, timestamp, step, item_recommendations
+FROM (SELECT DISTINCT user_id, session_id, timestamp, step FROM test_sessions
+      WHERE action_type = 'clickout item' AND reference IS NULL)
+LEFT JOIN ranked USING (user_id, session_id, timestamp, step)
+"""
+
+
 _TARGET_CANDIDATES_SQL = """
 tg AS (
   SELECT user_id, session_id, timestamp, step, min(impressions) AS impressions
@@ -171,10 +183,11 @@ GROUP BY ALL
 """
 
 
-POPULARITY_SUBMISSION_SQL = _popularity_sql(604800)
-LAST_DAY_POPULARITY_SUBMISSION_SQL = _popularity_sql(86400)
+POPULARITY_SUBMISSION_SQL = _every_target_sql(_popularity_sql(604800))
+LAST_DAY_POPULARITY_SUBMISSION_SQL = _every_target_sql(_popularity_sql(86400))
 
-TYPICAL_PRICE_SUBMISSION_SQL = """
+TYPICAL_PRICE_SUBMISSION_SQL = _every_target_sql(
+    """
 WITH tg AS (
   SELECT user_id, session_id, timestamp, step, min(impressions) AS impressions, min(prices) AS prices
   FROM test_sessions WHERE action_type = 'clickout item' AND reference IS NULL
@@ -191,8 +204,10 @@ SELECT user_id, session_id, timestamp, step,
        string_agg(item, ' ' ORDER BY (price IS NULL), abs(price - mp), pos) AS item_recommendations
 FROM m GROUP BY ALL
 """
+)
 
-SCORE_RANKING_SQL = f"""
+SCORE_RANKING_SQL = _every_target_sql(
+    f"""
 WITH s AS (SELECT session_id, step, item_id, max(score) AS score FROM candidate_scores GROUP BY ALL),
 {_TARGET_CANDIDATES_SQL}
 SELECT user_id, cand.session_id, timestamp, cand.step,
@@ -201,8 +216,10 @@ FROM cand LEFT JOIN s ON cand.session_id = s.session_id AND cand.step = s.step
   AND try_cast(cand.item AS BIGINT) = s.item_id
 GROUP BY ALL
 """
+)
 
-BLEND_SUBMISSION_SQL = f"""
+BLEND_SUBMISSION_SQL = _every_target_sql(
+    f"""
 WITH t AS (SELECT DISTINCT * FROM train_sessions),
 clk AS (SELECT reference, count(*) AS n FROM t
         WHERE action_type = 'clickout item' AND reference IS NOT NULL GROUP BY reference),
@@ -231,6 +248,7 @@ SELECT user_id, session_id, timestamp, step,
        string_agg(item, ' ' ORDER BY (score IS NULL), round(score, 9) DESC, pos) AS item_recommendations
 FROM sc GROUP BY ALL
 """
+)
 
 SCORE_SUBMISSION_SQL = """
 WITH j AS (

@@ -149,7 +149,7 @@ def target_ranking_stream(spark: SparkSession, train: DataFrame, test_path: str,
     key = ["user_id", "session_id", "timestamp", "step"]
 
     def new_rows(batch, so_far):
-        ranked = ranking.rank_by_popularity(ranking.target_candidates(batch), pop)
+        ranked = ranking.for_every_target(ranking.rank_by_popularity(ranking.target_candidates(batch), pop), batch)
         return ranked.join(so_far.select(*key), key, "left_anti")
 
     _run(targets, table.appender(new_rows), os.path.join(folder, "checkpoint_targets"))

@@ -22,15 +22,13 @@ def log_rows(spark, rows):
     return spark.createDataFrame([tuple(r[c] for c in LOG_COLS) for r in full], schemas.SESSION_LOG)
 
 
-def test_score_submission_worked_example(spark):
-    sub = spark.createDataFrame(
-        [("u1", "s1", 1, 1, "101 103 104 102 105 100"), ("u2", "s2", 2, 3, "103 105 101 100 104")], schemas.SUBMISSION
-    )
-    truth = spark.createDataFrame(
-        [("u1", "s1", 1, 1, 102, "100|101", "1|2"), ("u2", "s2", 2, 3, 105, "100|105", "1|2")], schemas.GROUND_TRUTH
-    )
-    r = evaluate.score_submission(sub, truth).first()
-    assert math.isclose(r["mrr"], 0.375) and r["matched"] == 2 and r["coverage"] == 1.0
+def test_score_submission_is_the_mean_of_reciprocal_places(spark):
+    places = [1, 2, 5, 8]
+    lists = {p: [900 + i for i in range(1, 10) if i != p] for p in places}
+    sub = [(f"u{p}", f"s{p}", p, 1, " ".join(map(str, items_[: p - 1] + [77] + items_[p - 1 :]))) for p, items_ in lists.items()]
+    truth = [(f"u{p}", f"s{p}", p, 1, 77, "77", "1") for p in places]
+    r = evaluate.score_submission(spark.createDataFrame(sub, schemas.SUBMISSION), spark.createDataFrame(truth, schemas.GROUND_TRUTH)).first()
+    assert math.isclose(r["mrr"], sum(1 / p for p in places) / len(places)) and r["matched"] == 4 and r["coverage"] == 1.0
 
 
 def test_score_submission_absent_repeated_null_and_unanswered(spark):
@@ -45,16 +43,39 @@ def test_score_submission_absent_repeated_null_and_unanswered(spark):
     assert r["mrr"] == 0.0 and r["matched"] == 3 and r["truth_rows"] == 4 and math.isclose(r["coverage"], 0.75)
 
 
-def test_mrr_of_labels_examples(spark):
-    rows = []
-    for g, labels in enumerate(["001", "010", "100", "000", "010", "100", "0001", "100", "100"]):
-        for p, lab in enumerate(labels):
-            rows.append((g, p + 1, int(lab), float(len(labels) - p)))
+def test_mrr_of_labels_is_one_over_the_first_clicked_place(spark):
+    clicked = {0: 4, 1: None, 2: 1, 3: 6}
+    rows = [(g, p, int(p == at), float(-p)) for g, at in clicked.items() for p in range(1, 8)]
     df = spark.createDataFrame(rows, "g int, position int, label int, score double")
     rr = {r["g"]: r["rr"] for r in evaluate.mrr_of_labels(df, "score", ["g"]).collect()}
-    assert math.isclose((rr[0] + rr[1] + rr[2]) / 3, 0.6111111, rel_tol=1e-6)
-    assert math.isclose((rr[3] + rr[4] + rr[5]) / 3, 0.5)
-    assert math.isclose((rr[6] + rr[7] + rr[8]) / 3, 0.75)
+    assert all(math.isclose(rr[g], 1 / at if at else 0.0) for g, at in clicked.items())
+
+
+def test_blend_survives_equal_prices_and_keeps_targets_without_slate(spark):
+    test = log_rows(spark, [
+        dict(action_type="clickout item", impressions="3|1|2", prices="10|10|10"),
+        dict(action_type="clickout item", session_id="S2"),
+    ])
+    clicks = log_rows(spark, [dict(action_type="clickout item", reference="2", impressions="2", prices="10")])
+    catalog = spark.createDataFrame([(i, "Pool") for i in (1, 2, 3)], schemas.CATALOG)
+    ranked = ranking.rank_by_blend(ranking.target_candidates(test), clicks, catalog)
+    out = {r["session_id"]: r["item_recommendations"] for r in ranking.for_every_target(ranked, test).collect()}
+    assert out == {"S1": "2 3 1", "S2": None}
+
+
+def test_widened_slate_has_no_prices_beyond_its_items(spark):
+    log = log_rows(spark, [dict(action_type="clickout item", prices="5|6"), dict(action_type="clickout item", step=2, impressions="8", prices="5|6")])
+    none, one = slates.widen_slates(log, width=2).orderBy("step").collect()
+    assert (none["mean_price"], none["price_1"], none["diff_1"]) == (None, None, None)
+    assert (one["mean_price"], one["price_1"], one["price_2"]) == (5.0, 5, None)
+
+
+def test_submission_with_a_wrong_column_fails(spark):
+    sub = spark.createDataFrame([("u", "s", 1, 1, "1")], schemas.SUBMISSION)
+    log = log_rows(spark, [dict(action_type="clickout item", session_id="s")])
+    given = ["user_id", "session_id", "timestamp", "step", "items"]
+    checks = {r["check"]: (r["passed"], r["failures"]) for r in evaluate.verify_submission(sub, log, given).collect()}
+    assert checks["columns"] == (False, 2) and checks["sessions"] == (True, 0)
 
 
 def test_rank_by_popularity_ties_and_unclicked(spark):
