@@ -73,6 +73,17 @@ def stratified_folds(df: DataFrame, keys: list[str], label: str, folds: int = 5,
     )
 
 
+def in_blocks(df: DataFrame, group: list[str], order: list[str], reach: int, size: int) -> DataFrame:
+    """Deal the rows of each group to blocks of neighbours, so that no task has to sort a whole group.
+
+    Adds the position `_at`, the number `_block` and the flag `_own`. A block also holds copies of up to `reach` rows on
+    either side (`_own` false), so a window of that many rows inside a block sees what it would see in the whole group.
+    """
+    ranked = ordering.with_global_index(df, [*group, *order], index_col="_at")
+    blocks = [F.floor((F.col("_at") + move) / size) for move in (0, -reach, reach)]
+    return ranked.withColumn("_block", F.explode(F.array_distinct(F.array(*blocks)))).withColumn("_own", F.col("_block") == blocks[0])
+
+
 def adasyn(
     df: DataFrame,
     features: list[str],
@@ -83,6 +94,7 @@ def adasyn(
     k: int = 5,
     seed: int = 7,
     chunk: int = 10000,
+    block: int = 100000,
 ) -> DataFrame:
     """Adaptive synthetic oversampling of label 1 up to the size of label 0.
 
@@ -91,20 +103,20 @@ def adasyn(
     a share of the synthetic rows proportional to the fraction of majority
     rows among its neighbours; shares are rounded through a running sum so
     the total is exact. Synthetic rows lie on the segment between a minority
-    row and one of its minority neighbours, both picked by seeded hashes.
+    row and one of its minority neighbours, both picked by seeded hashes. Rows
+    without a value in `order` are returned and counted, but have no neighbours.
     """
     cols = list(dict.fromkeys([*keys, *features, label]))
     base = df.select(*cols).withColumn("_maj", (F.col(label) == 0).cast("int"))
-    w_all = Window.partitionBy(*cell).orderBy(order, *keys)
-    near = base.withColumn(
-        "_r", (F.sum("_maj").over(w_all.rowsBetween(-k, k)) - F.col("_maj")) / F.lit(2.0 * k)
+    around = Window.partitionBy(*cell, "_block").orderBy("_at").rowsBetween(-k, k)
+    extra = ["_at", "_block", "_own"]
+    near = in_blocks(base.filter(F.col(order).isNotNull()), cell, [order, *keys], k, block).withColumn(
+        "_r", (F.sum("_maj").over(around) - F.col("_maj")) / F.lit(2.0 * k)
     )
-    minority = near.filter(F.col(label) == 1)
-    w_min = Window.partitionBy(*cell).orderBy(order, *keys)
     point = F.struct(*[F.col(c).cast("double").alias(c) for c in features])
-    minority = minority.withColumn("_pt", point).withColumn(
-        "_nbrs", F.collect_list("_pt").over(w_min.rowsBetween(-k, k))
-    ).withColumn("_nbrs", F.filter("_nbrs", lambda p: p != F.col("_pt")))
+    minority = near.filter(F.col("_own") & (F.col(label) == 1)).drop(*extra).withColumn("_pt", point)
+    minority = in_blocks(minority, cell, [order, *keys], k, block).withColumn("_nbrs", F.collect_list("_pt").over(around))
+    minority = minority.filter("_own").drop(*extra).withColumn("_nbrs", F.filter("_nbrs", lambda p: p != F.col("_pt")))
     counts = base.agg(F.sum("_maj").alias("_n0"), F.sum(1 - F.col("_maj")).alias("_n1"))
     tot_r = minority.agg(F.sum("_r").alias("_sr"), F.count("*").alias("_m"))
     g = F.greatest(F.col("_n0") - F.col("_n1"), F.lit(0))

@@ -149,7 +149,7 @@ def fit_incremental(spark: SparkSession, data_dir: str, batches: int = 10, rate:
     _, _, _, tr = _six(spark, data_dir)
     m = tr.agg(*[F.avg(c).alias(f"m_{c}") for c in SIX_FEATURES], *[F.stddev_pop(c).alias(f"s_{c}") for c in SIX_FEATURES]).first()
     z = [
-        ((F.col(c).cast("double") - F.lit(m[f"m_{c}"] or 0.0)) / F.lit((m[f"s_{c}"] or 1.0) or 1.0)).alias(c)
+        F.coalesce((F.col(c).cast("double") - F.lit(m[f"m_{c}"] or 0.0)) / F.lit(m[f"s_{c}"] or 1.0), F.lit(0.0)).alias(c)
         for c in SIX_FEATURES
     ]
     data = tr.select(
@@ -299,10 +299,11 @@ def rating_tokens(spark: SparkSession, data_dir: str, actors: bool) -> DataFrame
     ).drop("_mt")
 
 
-def _rating_model(spark: SparkSession, data_dir: str, actors: bool, dims: int, job: str, fit) -> DataFrame:
+def _rating_model(spark: SparkSession, data_dir: str, actors: bool, widths: dict[str, int] | None, job: str, fit) -> DataFrame:
     folder = storage.run_folder(spark, job)
     data = sampling.random_split(rating_tokens(spark, data_dir, actors), ["user_id", "movie_id", "rating"], 0.2, 11)
-    data = _materialise(spark, M.hashed_tokens(data, "tokens", dims), folder, "tokens")
+    data = _materialise(spark, data, folder, "tokens")
+    data = M.hashed_tokens(data, "tokens", widths or M.token_widths(data, "tokens", ["user", "movie", "genre"]))
     model = fit(data.filter(F.col("split") == "train"))
     held = M.positive_probability(model.transform(data.filter(F.col("split") == "test")))
     auc = evaluate.roc_auc(held.select(F.col("liked").alias("label"), F.col("probability").alias("score"))).first()
@@ -311,13 +312,17 @@ def _rating_model(spark: SparkSession, data_dir: str, actors: bool, dims: int, j
 
 
 def fit_rating_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Liked-or-not from hashed user, movie and genre indicators; hold-out probabilities, AUC reported."""
-    return _rating_model(spark, data_dir, False, 1 << 18, "fit_rating_logistic", lambda d: M.fit_token_logistic(d))
+    """Liked-or-not from user, movie and genre indicators, as many as the data need; hold-out probabilities, AUC reported."""
+    return _rating_model(spark, data_dir, False, None, "fit_rating_logistic", M.fit_token_logistic)
 
 
-def fit_rating_network(spark: SparkSession, data_dir: str, dims: int = 1 << 9) -> DataFrame:
+# Input columns of the rating network for each kind of token; ids beyond them share columns with others of their kind.
+NETWORK_INPUTS = {"user": 512, "movie": 256, "genre": 32, "actor": 224}
+
+
+def fit_rating_network(spark: SparkSession, data_dir: str, widths: dict[str, int] = NETWORK_INPUTS) -> DataFrame:
     """Dense network (100 hidden units) on hashed user, movie, genre and actor indicators."""
-    return _rating_model(spark, data_dir, True, dims, "fit_rating_network", lambda d: M.fit_token_mlp(d, dims))
+    return _rating_model(spark, data_dir, True, widths, "fit_rating_network", lambda d: M.fit_token_mlp(d, sum(widths.values())))
 
 
 def fit_wide_deep(spark: SparkSession, data_dir: str, mode: str = "both", buckets: int = 10000) -> DataFrame:
@@ -332,9 +337,8 @@ def fit_wide_deep(spark: SparkSession, data_dir: str, mode: str = "both", bucket
     folder = storage.run_folder(spark, f"fit_wide_deep_{mode}")
     r = read_table(spark, data_dir, "movie_ratings")
     r = r.withColumn("ub", hash_buckets("user_id", buckets)).withColumn("mb", hash_buckets("movie_id", buckets))
-    r = r.withColumn("tokens", F.array(F.concat(F.lit("u"), F.col("ub").cast("string")), F.concat(F.lit("m"), F.col("mb").cast("string"))))
     r = sampling.random_split(r, ["user_id", "movie_id", "rating"], 0.2, 13)
-    data = _materialise(spark, M.hashed_tokens(r, "tokens", 4 * buckets), folder, "hashed")
+    data = M.bucket_indicators(_materialise(spark, r, folder, "hashed"), ["ub", "mb"])
     train = data.filter(F.col("split") == "train")
     model = M.fit_rating_regressor(train, mode)
     held = model.transform(data.filter(F.col("split") == "test")).withColumnRenamed("prediction", "predicted")

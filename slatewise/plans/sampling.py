@@ -73,8 +73,8 @@ def undersample(spark: SparkSession, data_dir: str, seed: int = 7) -> DataFrame:
 
 
 def adasyn(spark: SparkSession, data_dir: str, k: int = 5, seed: int = 7) -> DataFrame:
-    """Training candidates plus synthetic clicked rows, more where neighbours are unclicked."""
-    c = _candidates(spark, data_dir, clicks_only=True).filter(F.col("price").isNotNull())
+    """All training candidates plus synthetic clicked rows, more where neighbours are unclicked."""
+    c = _candidates(spark, data_dir, clicks_only=False)
     return sampling.adasyn(
         c, ["price", "position", "list_len"], cell=["position", "list_len"], order="price", keys=CANDIDATE_KEY, k=k, seed=seed
     )

@@ -3,6 +3,7 @@ from pyspark.sql import functions as F
 
 from compare import assert_same
 from conftest import data_dirs, duck_for
+from slatewise.operators import sampling
 from slatewise.plans import sampling as S
 
 
@@ -48,3 +49,21 @@ def test_adasyn_balances_and_interpolates(spark, sf001):
     rng = out.filter("not synthetic and label = 1").agg(F.min("price"), F.max("price")).first()
     bad = synth.filter((F.col("price") < rng[0] - 1e-9) | (F.col("price") > rng[1] + 1e-9)).count()
     assert bad == 0
+
+
+@pytest.mark.parametrize("data_dir", data_dirs())
+def test_adasyn_returns_every_candidate(spark, data_dir):
+    kept = S.adasyn(spark, data_dir).filter("not synthetic").count()
+    assert kept == S.random_split(spark, data_dir).count()
+
+
+def test_adasyn_is_the_same_in_small_blocks(spark):
+    rows = [(i, (i * 37) % 101 if i % 19 else None, i % 2, int(i % 7 == 0)) for i in range(300)]
+    df = spark.createDataFrame(rows, "id int, price int, cell int, label int")
+
+    def run(block):
+        return sampling.adasyn(df, ["price", "cell"], ["cell"], "price", ["id"], k=3, block=block).collect()
+
+    whole, cut = run(10**6), run(11)
+    assert sorted(map(str, whole)) == sorted(map(str, cut))
+    assert sum(r.label for r in whole) == pytest.approx(sum(1 - r.label for r in whole), rel=0.05)
