@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from slatewise.sources.storage import run_folder
 
+# Spark then deletes the shuffle files of a query when it ends, not when the driver next collects garbage.
+CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
@@ -14,9 +17,15 @@ def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a new folder under the shared checkpoint folder and read it back, which cuts its lineage.
 
-    A lost executor then costs one read of that table instead of the whole chain of stages before it.
+    A lost executor then costs one read of that table instead of the whole chain of stages before it. The shuffle files
+    behind the table are of no more use, so they go at once.
     """
     spark = df.sparkSession
     path = f"{run_folder(spark, 'llm')}/{name}"
-    df.write.parquet(path)
+    before = spark.conf.get(CLEANUP)
+    spark.conf.set(CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(CLEANUP, before)
     return spark.read.schema(df.schema).parquet(path)
