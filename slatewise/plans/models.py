@@ -37,14 +37,14 @@ def _report(spark: SparkSession, folder: str, name: str, payload) -> None:
     storage.write_small_text(spark, os.path.join(folder, name), json.dumps(payload, indent=1, default=float))
 
 
-def gbt_training(spark: SparkSession, data_dir: str, max_iter: int = 25):
+def gbt_training(spark: SparkSession, data_dir: str):
     """Candidate table, validation flag and boosted trees, fitted on the candidates of the training log."""
     folder = storage.run_folder(spark, "gbt_click_ranking")
     cands = _materialise(spark, features.candidate_features(spark, data_dir), folder, "candidates")
     train = cands.filter(F.col("split") == "train")
     lasts = sampling.last_per_group(train, "session_id", ["timestamp", "step"], []).withColumn("_val", F.lit(True))
     train = train.join(lasts, ["session_id", "timestamp", "step"], "left").withColumn("is_val", F.coalesce("_val", F.lit(False))).drop("_val")
-    model = M.fit_click_gbt(train, features.FEATURE_COLUMNS, "label", val_flag="is_val", max_iter=max_iter)
+    model = M.fit_click_gbt(train, features.FEATURE_COLUMNS, "label", val_flag="is_val")
     return folder, cands, train, model
 
 
