@@ -95,13 +95,14 @@ def secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Personal data in every document: counts by format, and the places of all of it and of revealing terms."""
+    """Personal data in every document: counts by format, places of it and of revealing terms, and a digest of the text without."""
     found = find_personal_data(read(spark, data_dir, "documents"))
     return found.select(
         "doc_id",
         *(F.size(kind).cast("long").alias(f"n_{kind}") for kind in ("email", "ip", "card", "phone")),
         F.sha2(labelled(["email", "ip", "card", "phone"], by_start=False), 256).alias("base_sha256"),
         labelled(["email", "ip", "card", "phone", "term"], by_start=False).alias("spans"),
+        F.sha2("clean", 256).alias("clean_sha256"),
     )
 
 
