@@ -1,8 +1,9 @@
-"""Removal of repeated line runs with a suffix array over line ids, built by distributed prefix doubling.
+"""Removal of repeated line runs: every run of lines with enough words that stands earlier goes, whatever its length.
 
-Every line is an id, every text a sequence of ids. Round k sorts the positions by their first 2^k lines: a rank joined
-with the rank 2^k lines further on gives the rank of the next round. Positions of equal rank are an interval of suffixes
-whose longest common prefix has at least 2^k lines. In each interval the first copy stays and the later ones go.
+It is enough to compare the shortest runs that have enough words, one from each line on and one up to each line. In a
+longer repeated run, each line either has enough words from there to the run's end, so the shortest run from it lies
+inside; or it has not, so the shortest run up to the end holds it. What makes a run shortest is in its own lines, so its
+copies are found too.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -38,8 +39,23 @@ def text_key() -> F.Column:
     return F.xxhash64(F.col("doc_id").cast("long"), F.col("text").cast("string"))
 
 
-def line_table(docs: DataFrame) -> DataFrame:
-    """(key, doc_id, pos, words, line) of every line with a word; pos counts such lines only."""
+def shortest_runs(words: np.ndarray, owner: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """First line and end of the shortest runs with ``min_words`` words from each line on and up to each line.
+
+    ``words`` and ``owner`` are the number of words and the text of each line; a run stays in one text.
+    """
+    total = np.concatenate([[0], np.cumsum(words)])
+    line = np.arange(len(words))
+    end = np.maximum(np.searchsorted(total, total[:-1] + min_words), line + 1)
+    start = np.minimum(np.searchsorted(total, total[1:] - min_words, "right") - 1, line)
+    onward = (end <= len(words)) & (owner[np.minimum(end, len(words)) - 1] == owner)
+    upward = (start >= 0) & (owner[np.maximum(start, 0)] == owner)
+    runs = np.unique(np.concatenate([np.stack([line, end], 1)[onward], np.stack([start, line + 1], 1)[upward]]), axis=0)
+    return runs[:, 0], runs[:, 1]
+
+
+def run_table(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+    """(key, doc_id, pos, size, run): the shortest runs of every text; pos counts lines with a word, run names the lines."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -48,47 +64,32 @@ def line_table(docs: DataFrame) -> DataFrame:
                 at = tb.spans(block, tb.SPACE_SEPARATED)[0]
                 words = np.searchsorted(at, ends) - np.searchsorted(at, starts)
                 starts, ends, owner, words = (x[words > 0] for x in (starts, ends, owner, words))
+                if not len(owner):
+                    continue
                 first = np.searchsorted(owner, np.arange(len(block)))
-                lines = tb.span_hashes(tb.prefix_sums(block.data), starts, ends).view(np.int64)
-                rows = pa.array(owner + block.first)
+                lines = tb.span_hashes(tb.prefix_sums(block.data), starts, ends)
+                begin, end = shortest_runs(words, owner, min_words)
+                names = tb.sequence_hashes(lines, begin, end)
+                rows = pa.array(owner[begin] + block.first)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(rows), batch.column(1).take(rows), pa.array(np.arange(len(owner)) - first[owner]), pa.array(words), pa.array(lines)],
-                    ["key", "doc_id", "pos", "words", "line"],
+                    [batch.column(0).take(rows), batch.column(1).take(rows), pa.array(begin - first[owner[begin]]), pa.array(end - begin), pa.array(names.view(np.int64))],
+                    ["key", "doc_id", "pos", "size", "run"],
                 )
 
     rows = docs.select(text_key(), F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return rows.mapInArrow(run, "key long, doc_id long, pos long, words long, line long")
+    return rows.mapInArrow(run, "key long, doc_id long, pos long, size long, run long")
 
 
 def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """(key, pos, size): runs of 1, 2, 4, ... lines with at least ``min_words`` words that stand earlier as well.
+    """(key, pos, size): runs of lines with at least ``min_words`` words that stand earlier as well.
 
     Earlier means in a row with a smaller doc_id, or further up in the same text. Every longer repeated run is the union
     of such runs.
     """
-    lines = line_table(docs)
-    repeats = lines.groupBy("line").count().where("count > 1").select("line")
-    level = stored(
-        lines.join(repeats, "line", "left_semi").dropDuplicates(["key", "pos"]).withColumnRenamed("line", "rank"), "lines"
-    )
-    size, found = 1, None
-    while True:
-        alike = Window.partitionBy("rank")
-        first = F.min(F.struct("doc_id", "key", "pos")).over(alike)
-        level = stored(
-            level.withColumns({"copies": F.count("*").over(alike), "later": F.struct("doc_id", "key", "pos") > first}).where("copies > 1").drop("copies"),
-            "runs",
-        )
-        runs = level.where(F.col("later") & (F.col("words") >= min_words)).select("key", "pos", F.lit(size).alias("size"))
-        found = runs if found is None else found.union(runs)
-        if level.isEmpty():
-            return found
-        ahead = Window.partitionBy("key").orderBy("pos").rangeBetween(size, size)
-        joined = level.withColumns({"next": F.first("rank").over(ahead), "words": F.col("words") + F.first("words").over(ahead)})
-        # Ranks start as 64-bit fingerprints, far apart, so a place inside the old group makes a new, ordered rank.
-        within = F.rank().over(Window.partitionBy("rank").orderBy("next"))
-        level = joined.where("next is not null").withColumn("rank", F.col("rank") + within - 1).drop("next", "later")
-        size *= 2
+    runs = stored(run_table(docs, min_words), "runs")
+    place = F.struct("doc_id", "key", "pos")
+    first = runs.groupBy("run").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first < last").select("run", "first")
+    return runs.join(first, "run").where(place > F.col("first")).select("key", "pos", "size")
 
 
 def _keep_lines(text: str, runs: list[dict[str, int]]) -> tuple[str, int]:
@@ -108,7 +109,7 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFr
     as they are. Lines are compared exactly; lines without a word are never removed and don't end a run.
     """
     key, runs, count = free_name(docs, "text_key"), free_name(docs, "line_runs"), free_name(docs, "lines_removed")
-    found = repeated_runs(docs, min_words).groupBy(F.col("key").alias(key)).agg(F.collect_list(F.struct("pos", "size")).alias(runs))
+    found = repeated_runs(docs, min_words).groupBy(F.col("key").alias(key)).agg(F.collect_set(F.struct("pos", "size")).alias(runs))
     rows = docs.withColumn(key, text_key()).join(found, key, "left").select(*(F.col(f"`{c}`") for c in docs.columns), runs)
     position = docs.columns.index("text")
     schema = T.StructType([*docs.schema.fields, T.StructField(count, T.IntegerType())])
