@@ -26,31 +26,63 @@ def tune_bands(similarity: float = PERCENT / 100, recall: float = RECALL, rows:
     return math.ceil(math.log(1 - recall) / math.log(1 - similarity**rows))
 
 
-def _paragraphs(block: tb.Block, min_words: int) -> tuple[tb.Block, np.ndarray, np.ndarray, np.ndarray]:
-    """The lines with at least ``min_words`` words as texts of their own, with text number, line number and words."""
+def paragraph_starts(words: np.ndarray, owner: np.ndarray, names: np.ndarray, min_words: int) -> np.ndarray:
+    """Mark the lines that start a paragraph, by the words, the text and the fingerprint of each line.
+
+    A line with ``min_words`` words is a paragraph. Shorter neighbours are joined, and parted again before each line that
+    has the smallest fingerprint of all within ``min_words`` words. So a passage is parted alike wherever it stands, and
+    no part has fewer words, unless all the short lines between two long ones have fewer.
+    """
+    count = len(words)
+    long = words >= min_words
+    opens = np.ones(count, bool)
+    opens[1:] = long[1:] | long[:-1] | (owner[1:] != owner[:-1])
+    total = np.concatenate([[0], np.cumsum(words)])
+    first, stretch = np.flatnonzero(opens), np.cumsum(opens) - 1
+    at = total[:-1]
+    border = (at - at[first][stretch] >= min_words) & (total[np.append(first[1:], count)][stretch] - at >= min_words) & ~long
+    for k in range(1, min(min_words, count)):
+        near = at[k:] - at[:-k] < min_words
+        border[k:] &= ~(near & (names[:-k] <= names[k:]))
+        border[:-k] &= ~(near & (names[k:] < names[:-k]))
+    return opens | border
+
+
+def _paragraphs(block: tb.Block, min_words: int) -> tuple[tb.Block, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The paragraphs with at least ``min_words`` words as texts of their own: also text number, first and last line, words."""
     starts, ends, owner = tb.spans(block, NOT_NEWLINE)
     at = tb.spans(block, tb.SPACE_SEPARATED)[0]
     words = np.searchsorted(at, ends) - np.searchsorted(at, starts)
+    starts, ends, owner, words = (x[words > 0] for x in (starts, ends, owner, words))
     breaks = np.concatenate([[0], np.cumsum(block.data == 0x0A)])
-    long = words >= min_words
-    starts, ends, owner = starts[long], ends[long], owner[long]
+    if len(words):
+        names = tb.span_hashes(tb.prefix_sums(tb.LOWER_ASCII[block.data]), starts, ends)
+        first = np.flatnonzero(paragraph_starts(words, owner, names, min_words))
+        last = np.append(first[1:], len(words)) - 1
+        words = np.add.reduceat(words, first)
+        whole = words >= min_words
+        first, last, words = first[whole], last[whole], words[whole]
+        line = breaks[starts] - breaks[block.starts[owner]]
+        starts, ends, owner, number, until = starts[first], ends[last], owner[first], line[first], line[last]
+    else:
+        number = until = words
     # What lies between them becomes blank, so that no word crosses into them from a neighbouring text.
     steps = np.zeros(len(block.data) + 1, np.int8)
     steps[starts] += 1
     steps[ends] -= 1
     data = np.where(np.cumsum(steps[:-1]) > 0, block.data, np.uint8(0x0A))
-    return tb.Block(0, data, starts, ends), owner, breaks[starts] - breaks[block.starts[owner]], words[long]
+    return tb.Block(0, data, starts, ends), owner, number, until, words
 
 
 def paragraph_table(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """(doc_id, paragraph, words, node, bands): node is the fingerprint of the shingle set, bands those of its minima."""
+    """(doc_id, paragraph, last_line, words, node, bands): node is the fingerprint of the shingle set, bands those of its minima."""
     bands = tune_bands()
     factors = np.random.default_rng(7).integers(1, 1 << 63, bands * ROWS_PER_BAND, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in tb.blocks(batch.column(1)):
-                parts, owner, number, words = _paragraphs(block, min_words)
+                parts, owner, number, until, words = _paragraphs(block, min_words)
                 if not len(parts):
                     continue
                 values, bounds = tb.shingle_sets(parts)
@@ -64,15 +96,16 @@ def paragraph_table(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
                     [
                         batch.column(0).take(pa.array(owner + block.first)),
                         pa.array(number),
+                        pa.array(until),
                         pa.array(words),
                         pa.array(node_names(values, bounds)),
                         tb.list_array(pa.array(keys.ravel().view(np.int64)), np.arange(len(parts) + 1) * bands),
                     ],
-                    ["doc_id", "paragraph", "words", "node", "bands"],
+                    ["doc_id", "paragraph", "last_line", "words", "node", "bands"],
                 )
 
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return rows.mapInArrow(run, "doc_id long, paragraph long, words long, node long, bands array<long>")
+    return rows.mapInArrow(run, "doc_id long, paragraph long, last_line long, words long, node long, bands array<long>")
 
 
 def paragraph_sets(docs: DataFrame, nodes: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
@@ -104,7 +137,8 @@ def paragraph_sets(docs: DataFrame, nodes: DataFrame, min_words: int = MIN_WORDS
 def repeated_paragraphs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """One row for each paragraph to remove: its place, its cluster and the copy that is kept.
 
-    Paragraphs are lines of at least ``min_words`` words. Those whose shingle sets are similar, directly or through
+    Paragraphs are lines of at least ``min_words`` words, or several shorter lines that have as many together; they are
+    named by their first line and reach to ``last_line``. Those whose shingle sets are similar, directly or through
     others, form a cluster; its first paragraph by (doc_id, paragraph) is kept. Documents without such paragraphs, null
     and empty texts give no row. Rows that repeat a doc_id and its text count as one document.
     """
@@ -126,9 +160,9 @@ def repeated_paragraphs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFram
     named = nodes.join(groups, "node", "left").select("node", "first", F.coalesce("root", "node").alias("cluster"))
     kept = named.groupBy("cluster").agg(F.min("first").alias("kept"))
     return (
-        table.select("doc_id", "paragraph", "words", "node")
+        table.select("doc_id", "paragraph", "last_line", "words", "node")
         .distinct()
         .join(named.select("node", "cluster").join(kept, "cluster"), "node")
         .where(~F.struct("doc_id", "paragraph").eqNullSafe(F.col("kept")))
-        .select("doc_id", "paragraph", "words", "cluster", F.col("kept.doc_id").alias("kept_doc_id"), F.col("kept.paragraph").alias("kept_paragraph"))
+        .select("doc_id", "paragraph", "words", "cluster", F.col("kept.doc_id").alias("kept_doc_id"), F.col("kept.paragraph").alias("kept_paragraph"), "last_line")
     )
