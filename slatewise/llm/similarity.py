@@ -12,15 +12,16 @@ Documents are sets of word shingles. Three steps lead to the groups of similar d
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from slatewise.llm import textblocks as tb
 from slatewise.llm.components import components
+from slatewise.llm.lines import text_key
 from slatewise.llm.storage import stored
 
 PERCENT = 75
@@ -28,7 +29,7 @@ PERCENT = 75
 FREQUENT_SHARE = 1 / 2000
 # Two similar documents share more than this part of the needed overlap in their prefixes.
 PREFIX_SLACK = 0.1
-# Most members of a cell and shingles of all of them; larger ones are cut into blocks that meet pair by pair.
+# Most members of a cell and shingles of all of them that one tree holds; larger cells are cut into blocks.
 CELL_MEMBERS = 1024
 CELL_SHINGLES = 1_000_000
 COUNTED_AT_ONCE = 4_000_000
@@ -74,7 +75,7 @@ def frequent_shingles(docs: DataFrame, share: float = FREQUENT_SHARE) -> np.ndar
 
 
 def document_sets(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
-    """Per document: node (fingerprint of its set, null without words), size of the set, and the set's prefix.
+    """Per row: key, doc_id, node (fingerprint of its set, null without words), size of the set, and the set's prefix.
 
     A task gives the prefix of equal sets once.
     """
@@ -82,7 +83,7 @@ def document_sets(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in batches:
-            for block in tb.blocks(batch.column(1)):
+            for block in tb.blocks(batch.column(2)):
                 values, bounds = tb.shingle_sets(block)
                 nodes, sizes = node_names(values, bounds), np.diff(bounds)
                 last = np.isin(values, frequent)
@@ -97,16 +98,20 @@ def document_sets(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
                     prefixes.append(np.concatenate([own[~late], own[late]])[: keep[i]].view(np.int64))
                 yield pa.RecordBatch.from_arrays(
                     [
-                        batch.column(0).slice(block.first, len(block)),
+                        *(column.slice(block.first, len(block)) for column in batch.columns[:2]),
                         pa.array(nodes, mask=sizes == 0),
                         pa.array(sizes),
                         pa.array(prefixes, pa.list_(pa.int64())),
                     ],
-                    ["doc_id", "node", "size", "prefix"],
+                    ["key", "doc_id", "node", "size", "prefix"],
                 )
 
-    rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return rows.mapInArrow(run, "doc_id long, node long, size long, prefix array<long>")
+    return keyed(docs).mapInArrow(run, "key long, doc_id long, node long, size long, prefix array<long>")
+
+
+def keyed(docs: DataFrame) -> DataFrame:
+    """(key, doc_id, text); rows alike in id and text have the same key."""
+    return docs.select(text_key().alias("key"), F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
 
 
 def node_names(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -115,7 +120,7 @@ def node_names(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 
 def cells(sets: DataFrame) -> DataFrame:
-    """(cell, node): every two nodes that may be similar share a cell.
+    """(cell, node, size, n): every two nodes that may be similar share a cell; n counts a node's reasons to be in it.
 
     A cell is named after the smallest node that has a certain shingle in its prefix. Nodes with too few shared
     shingles for any partner are left out.
@@ -136,22 +141,7 @@ def cells(sets: DataFrame) -> DataFrame:
         .join(sizes, "node")
         .where(F.col("total") >= least)
     )
-    return split_cells(members.select("node", "size", "cell"))
-
-
-def split_cells(members: DataFrame) -> DataFrame:
-    """(cell, node) without lone members; a large cell becomes blocks, and every two blocks share a new cell."""
-    by_cell = Window.partitionBy("cell")
-    members = (
-        members.withColumns({"members": F.count("*").over(by_cell), "shingles": F.sum("size").over(by_cell)})
-        .where("members > 1")
-    )
-    blocks = F.ceil(F.greatest(F.col("members") / CELL_MEMBERS, F.col("shingles") / CELL_SHINGLES)).cast("int")
-    own = F.pmod(F.xxhash64("node"), blocks).cast("int")
-    other = F.explode(F.sequence(F.lit(0), blocks - 1))
-    return members.select("node", "cell", own.alias("own"), other.alias("other")).select(
-        "node", F.xxhash64("cell", F.least("own", "other"), F.greatest("own", "other")).alias("cell")
-    )
+    return members.select("cell", "node", "size", "n")
 
 
 class SignatureTree:
@@ -159,7 +149,9 @@ class SignatureTree:
 
     FAN = 16
 
-    def __init__(self, sets: list[np.ndarray]) -> None:
+    def __init__(self, sets: list[np.ndarray], percent: int = PERCENT, joined: np.ndarray | None = None) -> None:
+        """``joined`` has a number for each set; those with equal numbers count as joined from the start."""
+        self.percent = percent
         self.sizes = np.array([len(s) for s in sets])
         self.order = np.argsort(self.sizes, kind="stable")
         self.sizes = self.sizes[self.order]
@@ -178,15 +170,15 @@ class SignatureTree:
             maps = np.bitwise_or.reduceat(maps, cuts)
             low, high = np.minimum.reduceat(low, cuts), np.maximum.reduceat(high, cuts)
             self.levels.append((maps, low, high))
-        self.group = np.arange(len(sets))
+        self.group = (np.arange(len(sets)) if joined is None else joined)[self.order]
 
     def possible(self, level: int, a: int, b: int) -> bool:
         """Whether a member of node ``a`` can be similar to one of ``b``, which has no smaller members."""
         maps, low, high = self.levels[level]
-        if 100 * high[a] < PERCENT * low[b]:
+        if 100 * high[a] < self.percent * low[b]:
             return False
         overlap = int(np.bitwise_count(maps[a] & maps[b]).sum())
-        return 100 * overlap >= PERCENT * (low[a] + low[b] - overlap)
+        return 100 * overlap >= self.percent * (low[a] + low[b] - overlap)
 
     def join(self) -> np.ndarray:
         """Group number of each member, in the order given: equal if similar directly or through others."""
@@ -213,48 +205,130 @@ class SignatureTree:
         for i in range(len(left)):
             overlap = np.bitwise_count(left[i] & right).sum(axis=1, dtype=np.int64)
             union = self.sizes[a + i] + self.sizes[b : b + self.FAN] - overlap
-            for j in np.flatnonzero(100 * overlap >= PERCENT * union).tolist():
+            for j in np.flatnonzero(100 * overlap >= self.percent * union).tolist():
                 one, two = self.group[a + i], self.group[b + j]
                 if one != two:
                     self.group[self.group == two] = one
 
 
-def _link_cell_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows (cell, node, shingles) sorted by cell to links between the similar nodes of each cell."""
+def _cell_links(percent: int, shingle: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Rows (cell, root, text) sorted by cell to links between roots with similar texts in one cell."""
 
-    def links(nodes: list[int], sets: list[np.ndarray]) -> list[tuple[int, int]]:
-        if len(nodes) < 2:
+    def links(roots: list[int], sets: list[np.ndarray]) -> list[tuple[int, int]]:
+        known, joined = np.unique(roots, return_inverse=True)
+        if len(known) < 2:
             return []
-        groups = SignatureTree(sets).join()
         first: dict[int, int] = {}
-        return [(first[g], node) for node, g in zip(nodes, groups.tolist()) if first.setdefault(g, node) != node]
+        groups = SignatureTree(sets, percent, joined).join().tolist()
+        return list({(first[g], root) for root, g in zip(roots, groups) if first.setdefault(g, root) != root})
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cell, roots, sets, found = None, [], [], []
+        for batch in batches:
+            keys, names = batch.column(0).to_pylist(), batch.column(1).to_pylist()
+            for block in tb.blocks(batch.column(2)):
+                values, bounds = tb.shingle_sets(block, shingle)
+                for i in range(len(block)):
+                    if keys[block.first + i] != cell:
+                        found += links(roots, sets)
+                        cell, roots, sets = keys[block.first + i], [], []
+                    roots.append(names[block.first + i])
+                    sets.append(values[bounds[i] : bounds[i + 1]].copy())
+        found += links(roots, sets)
+        yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in found], pa.int64()) for k in (0, 1)], ["a", "b"])
+
+    return run
+
 
-    cell, nodes, sets, found = None, [], [], []
-    for batch in batches:
-        values, bounds = batch.column(2).values.to_numpy(), batch.column(2).offsets.to_numpy()
-        for i, (key, node) in enumerate(zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())):
-            if key != cell:
-                found += links(nodes, sets)
-                cell, nodes, sets = key, [], []
-            nodes.append(node)
-            sets.append(values[bounds[i] : bounds[i + 1]].copy())
-    found += links(nodes, sets)
-    yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in found], pa.int64()) for k in (0, 1)], ["a", "b"])
+def _blocks(members: Column, shingles: Column) -> Column:
+    return F.ceil(F.greatest(members / CELL_MEMBERS, shingles / CELL_SHINGLES, F.lit(1))).cast("long")
 
 
-def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for block in tb.blocks(batch.column(0)):
-            values, bounds = tb.shingle_sets(block)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(node_names(values, bounds)), tb.list_array(pa.array(values.view(np.int64)), bounds)], ["node", "shingles"]
-            )
+def home_cells(members: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each node's likeliest cell (node, home), and those cells as rows (cell, node, root) in blocks of bounded size.
+
+    A cell is named after a node; that one is in every block, so that blocks of similar nodes hang together.
+    """
+    likeliest = F.max_by(F.struct("cell", "size"), F.struct("n", "cell"))
+    home = members.where("cell <> node").groupBy("node").agg(likeliest.alias("best")).select("node", F.col("best.cell").alias("home"), F.col("best.size").alias("size"))
+    load = home.groupBy("home").agg(_blocks(F.count("*"), F.sum("size")).alias("blocks"))
+    block = F.xxhash64("home", F.pmod(F.xxhash64("node"), "blocks").cast("long"))
+    leaders = load.select(F.col("home").alias("node"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"))
+    rows = home.join(load, "home").select(block.alias("cell"), "node").union(leaders.select(F.xxhash64("node", "block"), "node"))
+    return home.select("node", "home"), rows.withColumn("root", F.col("node"))
 
 
-def link_members(members: DataFrame, sets: DataFrame) -> DataFrame:
-    """Links (a, b) that connect the similar nodes of each cell; ``sets`` has the shingles of each node."""
-    rows = members.distinct().join(sets, "node").select("cell", "node", "shingles")
-    return rows.repartition("cell").sortWithinPartitions("cell").mapInArrow(_link_cell_rows, "a long, b long")
+def open_cells(members: DataFrame, percent: int) -> DataFrame:
+    """(cell, node, root) of cells that still hold pairs to compare: not joined, not compared at home, of similar size.
+
+    A large cell is parted by size first. What is still too large becomes blocks, and every two of them share a new cell.
+    """
+    compared = (F.col("cell") == F.col("node")) | F.col("cell").eqNullSafe(F.col("home"))
+
+    def mixed(rows: DataFrame, *more: Column) -> DataFrame:
+        cells = rows.groupBy("cell").agg(
+            F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("members"), F.sum("size").alias("shingles"),
+            F.min("size").alias("least"), F.max("size").alias("most"), *more,
+        )
+        alike = (F.col("members") > 2) | (100 * F.col("least") >= percent * F.col("most"))
+        return cells.withColumn("blocks", _blocks(F.col("members"), F.col("shingles"))).where((F.col("low") != F.col("high")) & alike)
+
+    cells = mixed(members, F.count_if(~compared).alias("new")).where("new > 0 or blocks > 1").select("cell", "blocks")
+    rows = members.join(cells, "cell").select("cell", "node", "root", "size", "blocks")
+    level = F.floor(F.log(F.col("size")) / F.log(F.lit(100 / percent)) + 1e-9)
+    large = rows.where("blocks > 1").select("node", "root", "size", "cell", F.explode(F.array(level, level + 1)).alias("level"))
+    large = large.withColumn("cell", F.xxhash64("cell", "level")).drop("level")
+    parts = large.join(mixed(large).select("cell", "blocks"), "cell")
+    own, other = F.pmod(F.xxhash64("node"), "blocks").cast("long"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
+    parts = parts.select("cell", "node", "root", own.alias("own"), other.alias("other"))
+    parts = parts.select(F.xxhash64("cell", F.least("own", "other"), F.greatest("own", "other")).alias("cell"), "node", "root")
+    return rows.where("blocks = 1").select("cell", "node", "root").union(parts)
+
+
+def join_cells(members: DataFrame, texts: DataFrame, percent: int = PERCENT, shingle: int = 5) -> DataFrame:
+    """(node, root): nodes with equal roots are similar, directly or through others.
+
+    ``members`` (cell, node, size, n) brings together all nodes that may be similar, and ``texts`` (node, text) has what to
+    compare. Every node is first joined within its likeliest cell. Most groups are complete then, so only few texts are
+    sent to further cells.
+    """
+    run = _cell_links(percent, shingle)
+
+    def links(rows: DataFrame) -> DataFrame:
+        sent = rows.distinct().join(texts, "node").select("cell", "root", "text")
+        return stored(sent.repartition("cell").sortWithinPartitions("cell").mapInArrow(run, "a long, b long"), "pairs")
+
+    home, rows = home_cells(members)
+    groups = components(links(rows)).withColumnRenamed("root", "old")
+    placed = members.join(groups, "node", "left").join(home, "node", "left").withColumn("root", F.coalesce("old", "node")).drop("old")
+    more = components(links(open_cells(stored(placed, "placed"), percent)))
+    nodes = members.select("node").distinct().join(groups, "node", "left").select("node", F.coalesce("old", "node").alias("old"))
+    return nodes.join(more.select(F.col("node").alias("old"), "root"), "old", "left").select("node", F.coalesce("root", "old").alias("root"))
+
+
+def group_rows(docs: DataFrame, sets: DataFrame, members: DataFrame, percent: int = PERCENT, shingle: int = 5) -> DataFrame:
+    """key, doc_id, n_shingles, component_id and ``first`` (doc_id and key of the group's first row) for every row.
+
+    ``sets`` (key, doc_id, node, size) names the shingle set of every row of ``docs``, ``members`` is as in ``join_cells``.
+    """
+    known = sets.where("node is not null").groupBy("node").agg(F.min("key").alias("key"), F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "key")).alias("first"))
+    # One text for each node of a cell; the others are not read again.
+    chosen = stored(known.join(members.select("node").distinct(), "node", "left_semi").select("key", "node"), "chosen")
+    texts = keyed(docs).select("key", "text").join(bounded_broadcast(chosen), "key").select("node", "text").dropDuplicates(["node"])
+    groups = join_cells(members, stored(texts, "texts"), percent, shingle)
+    named = known.join(groups, "node", "left").select("node", "first", F.coalesce("root", "node").alias("root"))
+    smallest = named.groupBy("root").agg(F.min("first").alias("first"))
+    of_node = named.select("node", "root").join(smallest, "root").select("node", F.struct("first.doc_id", "first.key").alias("first"))
+    alone = F.struct("doc_id", "key")
+    return sets.join(of_node, "node", "left").select(
+        "key", "doc_id", F.col("size").alias("n_shingles"), F.coalesce("first.doc_id", "doc_id").alias("component_id"), F.coalesce("first", alone).alias("first")
+    )
+
+
+def similar_rows(docs: DataFrame) -> DataFrame:
+    """The groups of ``similar_documents`` with the key of every row and of the first row of its group."""
+    sets = stored(document_sets(docs, frequent_shingles(docs)), "sets")
+    return group_rows(docs, sets, stored(cells(sets), "cells"))
 
 
 def similar_documents(docs: DataFrame) -> DataFrame:
@@ -264,22 +338,9 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     others. Null, empty and blank texts have no shingles and are linked with nothing. Rows that repeat a doc_id each
     get their own row; a null doc_id takes part but never names a group that has other ids.
     """
-    sets = stored(document_sets(docs, frequent_shingles(docs)), "sets")
-    members = stored(cells(sets), "cells")
-    # One document for each node of a cell; its text is read again only now, so full sets exist for few documents.
-    chosen = sets.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("id")).join(members.select("node").distinct(), "node", "left_semi")
-    texts = docs.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("string").alias("text"))
-    full = texts.join(bounded_broadcast(stored(chosen.select("id").distinct(), "chosen")), "id", "left_semi").select("text").mapInArrow(_full_sets, "node long, shingles array<long>")
-    groups = components(link_members(members, full.dropDuplicates(["node"])))
-    first = sets.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("id")).join(groups, "node", "left")
-    named = first.withColumn("root", F.coalesce("root", "node"))
-    smallest = named.groupBy("root").agg(F.min("id").alias("component_id"))
-    of_node = named.join(smallest, "root").select("node", "component_id")
-    return sets.join(of_node, "node", "left").select(
-        "doc_id", F.col("size").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")
-    )
+    return similar_rows(docs).select("doc_id", "n_shingles", "component_id")
 
 
-def bounded_broadcast(ids: DataFrame, most: int = 2_000_000) -> DataFrame:
-    """A hint to broadcast a one-column table of longs if it has at most ``most`` rows; else Spark joins by shuffling."""
-    return F.broadcast(ids) if ids.count() <= most else ids
+def bounded_broadcast(rows: DataFrame, most: int = 2_000_000) -> DataFrame:
+    """A hint to broadcast a table of one or two longs if it has at most ``most`` rows; else Spark joins by shuffling."""
+    return F.broadcast(rows) if rows.count() <= most else rows

@@ -98,6 +98,14 @@ def span_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return mix((sums[ends] - sums[starts]) * down[starts])
 
 
+def value_sums(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Running polynomial sums of 64-bit values, and the factors that make their differences independent of the place."""
+    up, down = _BYTE_POWERS.upto(len(values) + 1)
+    sums = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * up[: len(values)], out=sums[1:])
+    return sums, down
+
+
 def spans(block: Block, inside: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start, end and text number of every maximal run of bytes marked by the 256-entry table ``inside``."""
     flags = inside[block.data]
