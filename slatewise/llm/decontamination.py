@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from slatewise.llm import textblocks as tb
+from slatewise.llm.lines import free_name
 
 WINDOW = 10
 # Largest amount of item text that one automaton holds. A larger benchmark is scanned for in several blocks.
@@ -98,9 +99,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WIND
     text. Null texts and texts without words have no hits; items without an id or without words match nothing;
     repeated items count once.
     """
-    name = "contamination"
-    while name in docs.columns:
-        name += "_"
+    name = free_name(docs, "contamination")
     found = T.StructType.fromDDL(
         "n_words long, n_hit long, items array<string>, spans array<struct<start: int, end: int>>, hit binary"
     )
