@@ -11,9 +11,11 @@ from slatewise.llm.byte_pairs import decode_ids, encode_texts, load_ranks
 from slatewise.llm.decontamination import find_contamination
 from slatewise.llm.lines import remove_repeated_lines
 from slatewise.llm.matches import labelled
+from slatewise.llm.minmax import near_copies
 from slatewise.llm.paragraphs import repeated_paragraphs
 from slatewise.llm.personal_data import find_personal_data
 from slatewise.llm.repetition import repetition_quality
+from slatewise.llm.resampling import resample
 from slatewise.llm.secrets import find_secrets
 from slatewise.llm.similarity import similar_documents
 from slatewise.llm.storage import read
@@ -116,3 +118,13 @@ def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def min_max_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near copies that every document belongs to, and whether it is the one that is kept."""
+    return near_copies(read(spark, data_dir, "documents"))
+
+
+def importance_resampling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weight, score and rank of every document in a draw of those most like the benchmark."""
+    return resample(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))

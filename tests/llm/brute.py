@@ -1,7 +1,9 @@
 """Plain versions of the text operators, to compare with on small rows."""
 
 import hashlib
+import math
 import re
+import zlib
 from collections import Counter
 
 SPACED = re.compile(r"[^\x20\x09-\x0D]+")
@@ -54,9 +56,9 @@ def shingles(text, size=5):
     return {tuple(words[i : i + size]) for i in range(max(1, len(words) - size + 1))}
 
 
-def similar_groups(rows):
+def similar_groups(rows, size=5, percent=75):
     """doc_id -> (size of its set, smallest doc_id it is linked with directly or through others)."""
-    sets = [(doc, shingles(text)) for doc, text in rows]
+    sets = [(doc, shingles(text, size)) for doc, text in rows]
     group = {doc: doc for doc, _ in sets}
 
     def root(doc):
@@ -66,7 +68,7 @@ def similar_groups(rows):
 
     for i, (a, x) in enumerate(sets):
         for b, y in sets[:i]:
-            if x and y and 100 * len(x & y) >= 75 * len(x | y):
+            if x and y and 100 * len(x & y) >= percent * len(x | y):
                 low, high = sorted((root(a), root(b)))
                 group[high] = low
     return {doc: (len(x), root(doc)) for doc, x in sets}
@@ -120,3 +122,35 @@ def personal_spans(text):
     }
     found = {k: [m.span() for m in re.finditer(rule, text) if good(m[0])] for k, (rule, good) in rules.items()}
     return (*map(len, found.values()), sha(",".join(f"{k}:{a}:{b}" for k, spans in found.items() for a, b in spans)))
+
+
+def word_runs(words, least=12):
+    """(start, length, period) of every maximal periodic run, by start and period."""
+    found = {}
+    for q in range(1, len(words) // 2 + 1):
+        i = 0
+        while i + q < len(words):
+            j = i
+            while j + q < len(words) and words[j] == words[j + q]:
+                j += 1
+            if j > i and j + q - i >= max(least, 2 * q):
+                found.setdefault((i, j + q - i), q)
+            i = j + 1
+    return sorted(((s, n, q) for (s, n), q in found.items()), key=lambda r: (r[0], r[2]))
+
+
+def resampled(rows, target, percent, least=20, seed=2024, buckets=10_000):
+    """(doc_id, words, weight, score, rank) of every row."""
+    codes = lambda text: [zlib.crc32(w.encode()) % buckets for w in ALNUM.findall(lower_ascii(text or ""))]
+    docs = [(doc, codes(text)) for doc, text in rows]
+    s, t = Counter(b for _, own in docs for b in own), Counter(b for text in target for b in codes(text))
+    all_s, all_t = sum(s.values()) + buckets, sum(t.values()) + buckets
+    gain = lambda b: math.floor(1000 * math.log((t[b] + 1) * all_s / ((s[b] + 1) * all_t)))
+    out = []
+    for doc, own in docs:
+        weight = sum(map(gain, own)) // len(own) if own else 0
+        noise = (int(sha(f"{seed}:{doc}")[:8], 16) + 0.5) / 2**32
+        out.append((doc, len(own), weight, weight + math.floor(-1000 * math.log(-math.log(noise)))))
+    able = sorted((row for row in out if row[1] >= least), key=lambda row: (-row[3], row[0]))
+    rank = {id(row): k + 1 for k, row in enumerate(able[: percent * len(able) // 100])}
+    return sorted((*row, rank.get(id(row))) for row in out)
