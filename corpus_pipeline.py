@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from slatewise.llm.byte_pairs import encode_texts, load_ranks
 from slatewise.llm.decontamination import find_contamination
-from slatewise.llm.lines import remove_repeated_lines
-from slatewise.llm.similarity import bounded_broadcast, similar_documents
+from slatewise.llm.lines import free_name, remove_repeated_lines, text_key
+from slatewise.llm.similarity import bounded_broadcast, similar_rows
 from slatewise.llm.storage import read, stored
 from slatewise.llm.toxicity import drop_toxic, fit_toxicity
 
@@ -36,10 +36,18 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of similar ones."""
-    copies = similar_documents(docs).where("doc_id <> component_id").select(F.col("doc_id").alias("copy_id")).distinct()
-    copies = bounded_broadcast(stored(copies, "copies"))
-    return docs.join(copies, docs["doc_id"].cast("long") == copies["copy_id"], "left_anti")
+    """Keep one row of each group of similar ones: that with the smallest id.
+
+    Rows count as the same document if id and text are equal; of such rows one stays. Texts without words all stay.
+    """
+    rows = stored(similar_rows(docs).where("n_shingles > 0").select("key", "first"), "groups")
+    copies = bounded_broadcast(stored(rows.where("key <> first.key").select("key").distinct(), "copies"))
+    twice = bounded_broadcast(stored(rows.where("key = first.key").groupBy("key").count().where("count > 1").select("key"), "twice"))
+    key = free_name(docs, "text_key")
+    left = docs.withColumn(key, text_key()).join(copies.withColumnRenamed("key", key), key, "left_anti")
+    twice = twice.withColumnRenamed("key", key)
+    once = left.join(twice, key, "left_anti").unionByName(left.join(twice, key, "left_semi").dropDuplicates([key]))
+    return once.select(*(F.col(f"`{c}`") for c in docs.columns))
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
