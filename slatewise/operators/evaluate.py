@@ -7,12 +7,12 @@ numbers (a row or a few) reach the caller.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slatewise import schemas
 from slatewise.functions import columns as C
-from slatewise.operators import ordering
+from slatewise.operators import items, ordering, prepare, slates
 
 SUBMISSION_COLUMNS = ["user_id", "session_id", "timestamp", "step", "item_recommendations"]
 
@@ -291,3 +291,53 @@ def audit_counts(log: DataFrame, name: str) -> DataFrame:
         "length_mismatch",
         "targets",
     )
+
+
+def clickouts_to_rank(log: DataFrame) -> DataFrame:
+    """(row_id, day, reference, items, distances): distinct click-outs with a known click.
+
+    ``distances`` tells how far each price is from the slate's mean. Write the result before using ``row_id``.
+    """
+    distances = F.transform(slates.slate_prices(), lambda p: F.abs(p - slates.mean_price()))
+    day = F.floor(F.col("timestamp") / 86400).cast("int")
+    rows = prepare.clicks(prepare.distinct_rows(log))
+    return rows.select(F.monotonically_increasing_id().alias("row_id"), day.alias("day"), "reference", C.split_list("impressions").alias("items"), distances.alias("distances"))
+
+
+def daily_mrr(clickouts: DataFrame) -> DataFrame:
+    """(day, ranker, clickouts, mrr): how well simple rankers order each day's slates from earlier days.
+
+    'displayed' keeps the order; 'last_day' and 'seven_days' put items first that were clicked most in so many days before;
+    'typical_price' goes by the distance from the slate's mean price, unknown prices last. Ties keep the displayed order.
+    A clicked item that is missing or shown twice scores 0. ``clickouts`` is a written result of ``clickouts_to_rank``.
+    """
+    clicks = clickouts.groupBy(F.col("reference").alias("item"), "day").agg(F.count("*").alias("clicks"))
+    entries = clickouts.select("row_id", "day", F.posexplode("items").alias("place", "item"))
+    counts = {}
+    for name, days in (("last_day", 1), ("seven_days", 7)):
+        counts[name] = items.counts_before(clicks, entries, ["clicks"], days, item="item").withColumnRenamed("clicks", name)
+    ranked = entries.join(counts["last_day"], ["item", "day"]).join(counts["seven_days"], ["item", "day"])
+    # One list per slate, by its order; the slate bounds it.
+    listed = ranked.groupBy("row_id").agg(F.array_sort(F.collect_list(F.struct("place", "last_day", "seven_days"))).alias("counts"))
+    rows = clickouts.join(listed, "row_id", "left")
+    once = F.size(F.filter("items", lambda i: i == F.col("reference"))) == 1
+    at = (F.array_position("items", F.col("reference")) - 1).cast("int")
+
+    def score(keys: Column) -> Column:
+        """1 / place of the clicked item when entries go by ascending key; a missing key comes last."""
+        own = F.coalesce(F.get(keys, at).cast("double"), F.lit(float("inf")))
+        key = lambda k: F.coalesce(k.cast("double"), F.lit(float("inf")))
+        ahead = F.transform(keys, lambda k, i: ((key(k) < own) | ((key(k) == own) & (i < at))).cast("int"))
+        return F.when(once, 1 / (1 + F.aggregate(ahead, F.lit(0), lambda a, x: a + x))).otherwise(0.0)
+
+    # A slate can have fewer prices than items; those without one have no distance.
+    full = F.transform("items", lambda _, i: F.get("distances", i))
+    scores = {
+        "displayed": score(F.transform("items", lambda _, i: i)),
+        "last_day": score(F.transform("counts", lambda c: -c["last_day"])),
+        "seven_days": score(F.transform("counts", lambda c: -c["seven_days"])),
+        "typical_price": score(full),
+    }
+    each = F.array(*(F.struct(F.lit(name).alias("ranker"), F.coalesce(value, F.lit(0.0)).alias("score")) for name, value in scores.items()))
+    flat = rows.select(F.date_from_unix_date("day").alias("day"), F.inline(each))
+    return flat.groupBy("day", "ranker").agg(F.count("*").alias("clickouts"), F.avg("score").alias("mrr"))

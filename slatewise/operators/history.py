@@ -82,14 +82,18 @@ def previous_items(log: DataFrame, n: int = 3) -> DataFrame:
     )
 
 
-def time_gaps(log: DataFrame) -> DataFrame:
-    """Gap to the previous event, its two lags, and its first and second differences."""
+def with_time_gaps(log: DataFrame) -> DataFrame:
+    """The log with each event's gap to the one before it, the gap's two lags, and its first and second differences."""
     w = session_window()
     g = log.withColumn("gap", F.col("timestamp") - F.lag("timestamp").over(w))
     g = g.withColumn("gap_lag1", F.lag("gap", 1).over(w)).withColumn("gap_lag2", F.lag("gap", 2).over(w))
     g = g.withColumn("gap_diff", F.col("gap") - F.col("gap_lag1"))
-    g = g.withColumn("gap_diff2", F.col("gap_diff") - F.lag("gap_diff").over(w))
-    return g.select("session_id", "timestamp", "step", "gap", "gap_lag1", "gap_lag2", "gap_diff", "gap_diff2")
+    return g.withColumn("gap_diff2", F.col("gap_diff") - F.lag("gap_diff").over(w))
+
+
+def time_gaps(log: DataFrame) -> DataFrame:
+    """Gap to the previous event, its two lags, and its first and second differences."""
+    return with_time_gaps(log).select("session_id", "timestamp", "step", "gap", "gap_lag1", "gap_lag2", "gap_diff", "gap_diff2")
 
 
 def first_flags(log: DataFrame) -> DataFrame:
@@ -106,8 +110,8 @@ def first_flags(log: DataFrame) -> DataFrame:
     )
 
 
-def session_context(log: DataFrame) -> DataFrame:
-    """Per click-out: previous action, distinct earlier items, distinct actions on the last item, mean gap."""
+def with_session_context(log: DataFrame) -> DataFrame:
+    """The log with, per event: previous action, distinct earlier items, distinct actions on the last item, mean gap."""
     w = session_window()
     ev = first_flags(with_numeric_ref(log))
     ev = ev.select(
@@ -120,8 +124,13 @@ def session_context(log: DataFrame) -> DataFrame:
     )
     ev = peer_first(ev, ["last_action", "num_items", "last_item_actions", "_k"])
     mean_gap = F.when(F.col("_k") > 0, (F.col("timestamp") - F.col("_t0")) / F.col("_k"))
-    return ev.filter(C.is_clickout()).select(
-        "session_id", "timestamp", "step", "last_action", "num_items", "last_item_actions", mean_gap.alias("mean_gap")
+    return ev.select(*log.columns, "last_action", "num_items", "last_item_actions", mean_gap.alias("mean_gap"))
+
+
+def session_context(log: DataFrame) -> DataFrame:
+    """Per click-out: previous action, distinct earlier items, distinct actions on the last item, mean gap."""
+    return with_session_context(log).filter(C.is_clickout()).select(
+        "session_id", "timestamp", "step", "last_action", "num_items", "last_item_actions", "mean_gap"
     )
 
 
@@ -217,8 +226,8 @@ def prefix_item_stats(log: DataFrame, candidates: DataFrame) -> DataFrame:
     return out.withColumn("recency", F.col("timestamp") - F.col("_last_ts")).drop("_last_ts")
 
 
-def last_three_items(log: DataFrame) -> DataFrame:
-    """Per click-out, the numeric references a, b, c of its last three earlier events that have one."""
+def with_last_items(log: DataFrame) -> DataFrame:
+    """The log with the numeric references item_a, item_b, item_c of the last three earlier events that have one."""
     w1 = prefix_window()
     ev = with_numeric_ref(log)
     ev = ev.withColumn("_p1", F.last("ref_id", ignorenulls=True).over(w1))
@@ -231,21 +240,26 @@ def last_three_items(log: DataFrame) -> DataFrame:
     )
     ev = ev.withColumn("_abc", F.last(trip, ignorenulls=True).over(w1))
     ev = peer_first(ev, ["_abc"])
-    return ev.filter(C.is_clickout()).select(
-        "user_id", "session_id", "timestamp", "step", "reference", "impressions", "prices",
-        F.col("_abc")["a"].alias("item_a"), F.col("_abc")["b"].alias("item_b"), F.col("_abc")["c"].alias("item_c"),
+    return ev.select(*log.columns, *(F.col("_abc")[x].alias(f"item_{x}") for x in "abc"))
+
+
+def last_three_items(log: DataFrame) -> DataFrame:
+    """Per click-out, the numeric references a, b, c of its last three earlier events that have one."""
+    return with_last_items(log).filter(C.is_clickout()).select(
+        "user_id", "session_id", "timestamp", "step", "reference", "impressions", "prices", "item_a", "item_b", "item_c"
     )
 
 
+def slate_index(item: str, impressions: str = "impressions"):
+    """0-based place of an item in the row's slate, null if it is not there."""
+    place = F.array_position(C.long_list(impressions), F.col(item))
+    return F.when(place > 0, place - 1).cast("int")
+
+
 def position_trajectory(log: DataFrame) -> DataFrame:
     """Where the last three touched items sit in the current slate, and the implied next position."""
     c = last_three_items(log)
-    items = C.long_list("impressions")
-
-    def idx(x):
-        return F.when(F.array_position(items, F.col(x)) > 0, F.array_position(items, F.col(x)) - 1).cast("int")
-
-    c = c.select("*", idx("item_a").alias("ia"), idx("item_b").alias("ib"), idx("item_c").alias("ic"))
+    c = c.select("*", *(slate_index(f"item_{x}").alias(f"i{x}") for x in "abc"))
     cands = slates.explode_slates(
         c, keep=["session_id", "timestamp", "step", "item_a", "item_b", "ia", "ib", "ic"]
     )
@@ -263,26 +277,17 @@ def position_trajectory(log: DataFrame) -> DataFrame:
     )
 
 
-def previous_clickout(log: DataFrame) -> DataFrame:
-    """Per candidate: facts of the session's earlier click-outs.
+PREVIOUS_CLICKOUT = ["last_click_item", "last_click_index", "last_price", "equal_last_impressions", "clickout_time_diff"]
 
-    last_click_item: item clicked at the previous click-out (null if that one
-    was a target, which resets it); last_click_index and last_price: slot
-    (0-based) and price of the most recent known click, which a target does not
-    reset; equal_last_impressions: same slate as the previous click-out;
-    clickout_time_diff: seconds since it; price_diff and price_ratio compare
-    the candidate's price with last_price.
-    """
-    outs = log.filter(C.is_clickout())
-    w = Window.partitionBy("session_id").orderBy(*SESSION_ORDER)
-    items = C.split_list("impressions")
-    pos = F.array_position(items, F.col("reference"))
-    clicked_idx = F.when(pos > 0, pos - 1)
-    clicked_price = F.when(pos > 0, F.get(C.int_list("prices"), (pos - 1).cast("int")))
+
+def with_previous_clickout(outs: DataFrame) -> DataFrame:
+    """Click-outs with facts of the session's earlier ones, see ``previous_clickout``; ties on (timestamp, step) are not earlier."""
+    w = session_window()
+    place = F.array_position(C.split_list("impressions"), F.col("reference"))
     o = outs.select(
         "*",
-        clicked_idx.cast("int").alias("_cidx"),
-        clicked_price.alias("_cprice"),
+        F.when(place > 0, place - 1).cast("int").alias("_cidx"),
+        F.when(place > 0, F.get(slates.slate_prices(), (place - 1).cast("int"))).alias("_cprice"),
     )
     o = o.select(
         "*",
@@ -292,6 +297,20 @@ def previous_clickout(log: DataFrame) -> DataFrame:
         F.coalesce((F.col("impressions") == F.lag("impressions").over(w)).cast("int"), F.lit(0)).alias("equal_last_impressions"),
         (F.col("timestamp") - F.lag("timestamp").over(w)).alias("clickout_time_diff"),
     )
+    return peer_first(o, PREVIOUS_CLICKOUT).drop("_cidx", "_cprice")
+
+
+def previous_clickout(log: DataFrame) -> DataFrame:
+    """Per candidate: facts of the session's earlier click-outs.
+
+    last_click_item: item clicked at the previous click-out (null if that one
+    was a target, which resets it); last_click_index and last_price: slot
+    (0-based) and price of the most recent known click, which a target does not
+    reset; equal_last_impressions: same slate as the previous click-out;
+    clickout_time_diff: seconds since it; price_diff and price_ratio compare
+    the candidate's price with last_price.
+    """
+    o = with_previous_clickout(log.filter(C.is_clickout()))
     cands = slates.explode_slates(
         o,
         keep=["user_id", "session_id", "timestamp", "step", "last_click_item", "last_click_index", "last_price",

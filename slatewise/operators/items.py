@@ -8,7 +8,7 @@ one row per task before anything crosses the network.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from slatewise.functions import columns as C
@@ -215,3 +215,17 @@ def session_max_popularity(candidates: DataFrame, popularity: DataFrame) -> Data
 def slates_of(log: DataFrame) -> DataFrame:
     """Shortcut: candidates of all click-outs of a log."""
     return slates.explode_slates(prepare.clickouts(log))
+
+
+def counts_before(daily: DataFrame, asked: DataFrame, measures: list[str], days: int | None = None, item: str = "item_id") -> DataFrame:
+    """Each measure of an item summed over the days before a given one; the day itself and later ones never count.
+
+    ``daily`` (item, day, measures) may have several rows for a day, ``asked`` holds the pairs (item, day) to answer; days
+    are numbered. ``days`` limits the sum to so many days before. A hot item has at most one row for each day here.
+    """
+    sums = daily.groupBy(item, "day").agg(*(F.sum(m).alias(m) for m in measures)).withColumn("_asked", F.lit(False))
+    blank = asked.select(item, "day").distinct().select(item, "day", *(F.lit(0).cast("long").alias(m) for m in measures), F.lit(True).alias("_asked"))
+    start = Window.unboundedPreceding if days is None else -days
+    before = Window.partitionBy(item).orderBy("day").rangeBetween(start, -1)
+    running = sums.unionByName(blank).select(item, "day", "_asked", *(F.coalesce(F.sum(m).over(before), F.lit(0)).cast("long").alias(m) for m in measures))
+    return running.filter("_asked").drop("_asked")

@@ -52,7 +52,7 @@ def pad_slates(clickouts: DataFrame, width: int = 25, fill: int = -1, keep: list
     """Right-pad item and price arrays to `width` entries (a longer slate is cut)."""
     keep = keep if keep is not None else ["session_id", "timestamp", "step"]
     items_t = F.coalesce(C.long_list("impressions"), F.array().cast("array<long>"))
-    prices_t = F.coalesce(C.int_list("prices"), F.array().cast("array<int>"))
+    prices_t = F.coalesce(slate_prices(), F.array().cast("array<int>"))
     items_p = F.slice(
         F.concat(items_t, F.array_repeat(F.lit(fill).cast("long"), F.greatest(F.lit(0), F.lit(width) - F.size(items_t)))),
         1,

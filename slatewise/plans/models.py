@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 import os
 
+from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,28 +38,49 @@ def _report(spark: SparkSession, folder: str, name: str, payload) -> None:
     storage.write_small_text(spark, os.path.join(folder, name), json.dumps(payload, indent=1, default=float))
 
 
-def gbt_training(spark: SparkSession, data_dir: str):
-    """Candidate table, validation flag and boosted trees, fitted on the candidates of the training log."""
-    folder = storage.run_folder(spark, "gbt_click_ranking")
-    cands = _materialise(spark, features.candidate_features(spark, data_dir), folder, "candidates")
-    train = cands.filter(F.col("split") == "train")
-    lasts = sampling.last_per_group(train, "session_id", ["timestamp", "step"], []).withColumn("_val", F.lit(True))
-    train = train.join(lasts, ["session_id", "timestamp", "step"], "left").withColumn("is_val", F.coalesce("_val", F.lit(False))).drop("_val")
-    model = M.fit_click_gbt(train, features.FEATURE_COLUMNS, "label", val_flag="is_val")
-    return folder, cands, train, model
+CLICK_GBT = {"rate": 0.02, "depth": 10, "row_share": 0.9, "column_share": 0.8, "bins": 32, "seed": 7}
+
+
+def click_gbt(spark: SparkSession, data_dir: str) -> tuple[GBTClassificationModel, DataFrame]:
+    """The boosted click model and the candidate table that it was fitted on.
+
+    It is trained once for each state of the input tables and each set of features and parameters, and then loaded.
+    """
+    cands = features.candidate_features(spark, data_dir)
+    parameters = CLICK_GBT | {"features": features.FEATURE_COLUMNS}
+    path, done = storage.free_try(spark, storage.shared_folder(spark, "click_gbt", features.input_paths(data_dir), parameters))
+    if not done:
+        train = cands.where("split in ('train', 'val')").withColumn("is_val", F.col("split") == "val")
+        M.fit_click_gbt(train, features.FEATURE_COLUMNS, val_flag="is_val", **CLICK_GBT).save(os.path.join(path, "model"))
+        storage.write_small_text(spark, os.path.join(path, "_SUCCESS"), "")
+    return GBTClassificationModel.load(os.path.join(path, "model")), cands
+
+
+def importances(model: GBTClassificationModel) -> list[tuple[str, float]]:
+    return sorted(M.feature_importance(model, features.FEATURE_COLUMNS), key=lambda t: (-t[1], t[0]))
+
+
+def validation_report(model: GBTClassificationModel, cands: DataFrame, top: int = 20) -> list[tuple[str, int | None, str | None, float | None]]:
+    """(metric, rank, feature, value): MRR of the model and of the displayed order, number of trees, top features."""
+    scored = M.score(model, cands.where("split = 'val'"), features.FEATURE_COLUMNS)
+    ranks = [evaluate.mrr_of_labels(scored.withColumn("_s", s), "_s", ["row_id"]).agg(F.avg("rr")).first()[0] for s in (F.col("probability"), -F.col("position"))]
+    rows = [("mrr", None, None, ranks[0]), ("displayed_mrr", None, None, ranks[1]), ("trees", None, None, float(model.getNumTrees))]
+    return rows + [("importance", i + 1, name, value) for i, (name, value) in enumerate(importances(model)[:top])]
+
+
+def gbt_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the boosted click model does on the last click-outs of the training sessions, its size and its top features."""
+    return spark.createDataFrame(validation_report(*click_gbt(spark, data_dir)), "metric string, rank int, feature string, value double")
 
 
 def gbt_click_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Boosted-tree click model on history, item and slate features; ranks every test target's slate.
 
-    Reports validation MRR and feature importances, writes candidate scores
-    as a table and the submission as CSV.
+    Writes the validation report, candidate scores as a table and the submission as CSV.
     """
-    folder, cands, train, model = gbt_training(spark, data_dir)
-    val = M.score(model, train.filter("is_val"), features.FEATURE_COLUMNS)
-    val_mrr = evaluate.mrr_of_labels(val, "probability", ["session_id", "timestamp", "step"]).agg(F.avg("rr")).first()[0]
-    imp = sorted(M.feature_importance(model, features.FEATURE_COLUMNS), key=lambda t: (-t[1], t[0]))
-    _report(spark, folder, "report.json", {"validation_mrr": val_mrr, "trees": model.getNumTrees, "importances": imp})
+    folder = storage.run_folder(spark, "gbt_click_ranking")
+    model, cands = click_gbt(spark, data_dir)
+    _report(spark, folder, "report.json", validation_report(model, cands, top=len(features.FEATURE_COLUMNS)))
     test = M.score(model, cands.filter(F.col("split") == "test"), features.FEATURE_COLUMNS)
     storage.write_parquet(
         test.select(F.col("probability").alias("score"), "session_id", "item_id", "step"), os.path.join(folder, "scores")
@@ -69,9 +91,7 @@ def gbt_click_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Features of the boosted click model by importance (summing to 1)."""
-    _, _, _, model = gbt_training(spark, data_dir)
-    imp = sorted(M.feature_importance(model, features.FEATURE_COLUMNS), key=lambda t: (-t[1], t[0]))
-    rows = [(f, v, i + 1) for i, (f, v) in enumerate(imp)]
+    rows = [(name, value, i + 1) for i, (name, value) in enumerate(importances(click_gbt(spark, data_dir)[0]))]
     return spark.createDataFrame(rows, "feature string, importance double, rank int")
 
 
@@ -191,7 +211,9 @@ def wide_clickouts(spark: SparkSession, data_dir: str, width: int = 25) -> DataF
     """One row per usable training click-out: slot label and per-slot item, price and catalog columns."""
     train = prepare.distinct_rows(read_table(spark, data_dir, "train_sessions"))
     catalog = read_table(spark, data_dir, "item_metadata")
-    key = ["user_id", "session_id", "timestamp", "step"]
+    # Distinct click-outs can share the other columns, so a hash of the whole row tells them apart.
+    train = train.withColumn("row_id", F.xxhash64(*train.columns))
+    key = ["user_id", "session_id", "timestamp", "step", "row_id"]
     best = [row.property for row in top_properties(spark, data_dir, k=N_AMENITIES).orderBy("rank").collect()]
     amenities = [*best, *[""] * (N_AMENITIES - len(best))]  # an empty name is no item's property
     clicks = prepare.clicks(train)
@@ -233,7 +255,7 @@ def slot_features(width: int = 25) -> list[str]:
 
 def _slot_split(spark: SparkSession, data_dir: str):
     folder = storage.run_folder(spark, "clicked_slot")
-    wide = sampling.random_split(wide_clickouts(spark, data_dir), ["session_id", "timestamp", "step"], 0.2, 7)
+    wide = sampling.random_split(wide_clickouts(spark, data_dir), ["session_id", "timestamp", "step", "row_id"], 0.2, 7)
     wide = _materialise(spark, wide, folder, "wide")
     return folder, wide
 
@@ -270,7 +292,7 @@ def fit_decision_tree(spark: SparkSession, data_dir: str) -> DataFrame:
 def cross_validate(spark: SparkSession, data_dir: str, folds: int = 5) -> DataFrame:
     """Accuracy of a clicked-slot tree on each of five stratified folds, and their mean (fold null)."""
     folder = storage.run_folder(spark, "cross_validate")
-    wide = sampling.stratified_folds(wide_clickouts(spark, data_dir), ["session_id", "timestamp", "step"], "slot", folds)
+    wide = sampling.stratified_folds(wide_clickouts(spark, data_dir), ["session_id", "timestamp", "step", "row_id"], "slot", folds)
     wide = _materialise(spark, wide, folder, "wide")
     rows = []
     for k in range(folds):

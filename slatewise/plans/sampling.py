@@ -96,3 +96,10 @@ SELECT user_id, session_id, timestamp, step,
   CASE WHEN regexp_full_match(reference, '[0-9]+') THEN try_cast(reference AS BIGINT) END AS reference, impressions, prices
 FROM r WHERE k = 1
 """
+
+
+def row_range(spark: SparkSession, data_dir: str, skip: int = 0, n: int | None = None) -> DataFrame:
+    """`n` rows of the training log from row `skip` on, in time order, with their numbers; by default all of them."""
+    log = read_table(spark, data_dir, "train_sessions")
+    first = ["timestamp", "session_id", "step", "user_id", "action_type", "reference", "platform", "city", "device", "current_filters", "impressions", "prices"]
+    return prepare.row_range(log, [F.col(c).asc_nulls_first() for c in first], skip, n, "row_number").select("row_number", *log.columns)

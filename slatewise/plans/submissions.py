@@ -12,6 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from slatewise.functions import columns as C
 from slatewise.operators import evaluate, items, prepare, ranking
 from slatewise.sources import storage
 from slatewise.sources.tables import read_table, table_path
@@ -94,6 +95,22 @@ def score_submission(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluate.score_submission(sub, truth)
 
 
+def displayed_order_mrr(spark: SparkSession, data_dir: str) -> DataFrame:
+    """MRR of the truth's slates as they were shown: what a ranker has to beat."""
+    items = C.long_list("impressions")
+    found = F.size(F.filter(items, lambda i: i == F.col("reference"))) == 1
+    score = F.when(found, 1 / F.array_position(items, F.col("reference"))).otherwise(0.0)
+    return read_table(spark, data_dir, "ground_truth").agg(F.avg(score).alias("mrr"), F.count("*").alias("targets"))
+
+
+def ranker_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """MRR of four simple rankers on every day of the training log, each day ranked by what earlier days show."""
+    train = read_table(spark, data_dir, "train_sessions")
+    path = os.path.join(storage.run_folder(spark, "ranker_backtest"), "clickouts")
+    storage.write_parquet(evaluate.clickouts_to_rank(train), path)
+    return evaluate.daily_mrr(spark.read.parquet(path))
+
+
 def mrr_from_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reciprocal rank of the stored candidate scores per truth session, and their mean."""
     truth = read_table(spark, data_dir, "ground_truth")

@@ -8,6 +8,7 @@ mode does the library create its own folder for it.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -79,3 +80,41 @@ def write_text(df: DataFrame, column: str, path: str, overwrite: bool = False) -
 def write_json(df: DataFrame, path: str, overwrite: bool = False) -> str:
     df.write.mode("overwrite" if overwrite else "errorifexists").json(path)
     return path
+
+
+def committed(spark: SparkSession, path: str) -> bool:
+    """True once a Spark write to `path` has committed (its _SUCCESS marker exists)."""
+    p, fs = _hadoop_path(spark, os.path.join(path, "_SUCCESS"))
+    return bool(fs.exists(p))
+
+
+def free_try(spark: SparkSession, folder: str) -> tuple[str, bool]:
+    """Where a result under `folder` is or will be written, and whether it is complete.
+
+    A stop in the middle of a write leaves a try without commit marker; the next one goes beside it.
+    """
+    attempt = 0
+    while True:
+        path = os.path.join(folder, f"try={attempt}")
+        if committed(spark, path):
+            return path, True
+        p, fs = _hadoop_path(spark, path)
+        if not fs.exists(p):
+            return path, False
+        attempt += 1
+
+
+def data_version(spark: SparkSession, paths: list[str]) -> str:
+    """Changes when files are added to, removed from or rewritten in one of the given tables."""
+    parts = []
+    for path in paths:
+        p, fs = _hadoop_path(spark, path)
+        size = fs.getContentSummary(p)
+        parts.append(f"{fs.makeQualified(p)}:{size.getLength()}:{size.getFileCount()}:{fs.getFileStatus(p).getModificationTime()}")
+    return hashlib.sha256("\n".join(parts).encode()).hexdigest()[:16]
+
+
+def shared_folder(spark: SparkSession, name: str, paths: list[str], parameters: dict[str, object]) -> str:
+    """The folder for a result that later jobs may reuse: named by its input tables as they are now and all parameters."""
+    given = hashlib.sha256(repr(sorted(parameters.items())).encode()).hexdigest()[:12]
+    return os.path.join(checkpoint_root(spark), "slatewise", name, f"{data_version(spark, paths)}-{given}")

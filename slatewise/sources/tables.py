@@ -33,44 +33,30 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return _typed(spark.read.schema(schema).parquet(table_path(data_dir, name)), schema)
 
 
-def read_sessions(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """A session log with its declared schema.
+# Every field may be quoted, a quote inside one is doubled, and nothing is trimmed, so any text survives.
+LOSSLESS = {
+    "quote": '"', "escape": '"', "multiLine": True, "encoding": "UTF-8", "mode": "FAILFAST", "nullValue": "",
+    "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
+}
+
 
-    CSV exports have a header; empty fields read as null. A stray `index`
-    column written by a data-frame library is not part of the schema and is
-    dropped by the projection.
+def read_delimited(spark: SparkSession, path: str, schema: T.StructType, sep: str = "\t", header: bool = False, columns: list[str] | None = None) -> DataFrame:
+    """Delimited text files with a declared schema, optionally only some columns; no value is inferred or changed.
+
+    Empty fields are null, for texts as well. Fields can hold separators, quotes and line breaks if they are quoted.
+    Because of the latter a file is read by one task, so large tables should come in many files.
     """
-    if fmt == "csv":
-        raw = spark.read.option("header", True).option("emptyValue", None).csv(path)
-        return _typed(raw, schemas.SESSION_LOG)
-    return _typed(spark.read.schema(schemas.SESSION_LOG).parquet(path), schemas.SESSION_LOG)
+    rows = spark.read.schema(schema).options(sep=sep, header=header, **LOSSLESS).csv(path)
+    text = {f.name for f in schema if isinstance(f.dataType, T.StringType)}
+    return rows.select(*(F.nullif(F.col(c), F.lit("")).alias(c) if c in text else F.col(c) for c in columns or schema.names))
 
 
-def read_catalog(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+def read_sessions(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """A session log with its declared schema, from Parquet or from CSV files with a header and a leading row number."""
     if fmt == "csv":
-        return _typed(spark.read.option("header", True).csv(path), schemas.CATALOG)
-    return _typed(spark.read.schema(schemas.CATALOG).parquet(path), schemas.CATALOG)
-
-
-def read_delimited(
-    spark: SparkSession,
-    path: str,
-    schema: T.StructType,
-    sep: str = "\t",
-    header: bool = True,
-    encoding: str = "UTF-8",
-    columns: list[str] | None = None,
-) -> DataFrame:
-    """Delimited text with an explicit schema (no inference), optionally a column subset."""
-    df = (
-        spark.read.schema(schema)
-        .option("sep", sep)
-        .option("header", header)
-        .option("encoding", encoding)
-        .option("mode", "PERMISSIVE")
-        .csv(path)
-    )
-    return df.select(*(columns or schema.fieldNames()))
+        numbered = T.StructType([T.StructField("index", T.LongType()), *schemas.SESSION_LOG.fields])
+        return read_delimited(spark, path, numbered, ",", header=True, columns=schemas.SESSION_LOG.names)
+    return _typed(spark.read.schema(schemas.SESSION_LOG).parquet(path), schemas.SESSION_LOG)
 
 
 def load_catalog(catalog: DataFrame) -> DataFrame:
