@@ -415,7 +415,7 @@ FROM e
 PAD_SLATES_SQL = f"""
 WITH c AS (SELECT session_id, timestamp, step,
   coalesce(list_transform(string_split(impressions, '|'), lambda x: try_cast(x AS BIGINT)), []) AS it,
-  coalesce(list_transform(string_split(prices, '|'), lambda x: try_cast(x AS INTEGER)), []) AS pr
+  coalesce(list_transform(string_split(prices, '|'), lambda x: try_cast(x AS INTEGER)), [])[1:coalesce(len(string_split(impressions, '|')), 0)] AS pr
   FROM {_T} WHERE action_type = 'clickout item')
 SELECT session_id, timestamp, step,
   list_concat(it, list_transform(range(greatest(0, 25 - len(it))), lambda x: -1::BIGINT))[1:25] AS items,
