@@ -1,9 +1,14 @@
-"""Removal of repeated line runs: every run of lines with enough words that stands earlier goes, whatever its length.
+"""Removal of repeated line runs with a suffix array over line ids, built by distributed prefix doubling.
 
-It is enough to compare the shortest runs that have enough words, one from each line on and one up to each line. In a
-longer repeated run, each line either has enough words from there to the run's end, so the shortest run from it lies
-inside; or it has not, so the shortest run up to the end holds it. What makes a run shortest is in its own lines, so its
-copies are found too.
+Every line is an id, every text a sequence of ids. Round k ranks the suffixes by their first 2^k lines: the rank of a suffix
+and that of the one 2^(k-1) lines further on give its next rank. Suffixes with a unique beginning drop out on the way.
+Suffixes that share their first n lines are neighbours in that order and form a common-prefix interval, which two
+overlapping ranks name for any n. In each interval the first copy stays and the later ones go.
+
+A run must have enough words as a whole. It is enough to look at the shortest such runs, one from each line on and one up
+to each line. In a longer repeated run, each line either has enough words from there to the run's end, so the shortest run
+from it lies inside; or it has not, so the shortest run up to the end holds it. The longest repeated runs are the unions of
+these. As every line has a word, no suffix need be sorted by more lines than a run must have words.
 """
 
 from __future__ import annotations
@@ -13,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -54,8 +59,8 @@ def shortest_runs(words: np.ndarray, owner: np.ndarray, min_words: int) -> tuple
     return runs[:, 0], runs[:, 1]
 
 
-def run_table(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """(key, doc_id, pos, size, run): the shortest runs of every text; pos counts lines with a word, run names the lines."""
+def line_table(docs: DataFrame) -> DataFrame:
+    """(key, doc_id, pos, words, rank) of every line with a word; pos counts such lines, rank is the line's fingerprint."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -64,19 +69,92 @@ def run_table(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
                 at = tb.spans(block, tb.SPACE_SEPARATED)[0]
                 words = np.searchsorted(at, ends) - np.searchsorted(at, starts)
                 starts, ends, owner, words = (x[words > 0] for x in (starts, ends, owner, words))
-                if not len(owner):
-                    continue
-                first = np.searchsorted(owner, np.arange(len(block)))
+                pos = np.arange(len(owner)) - np.searchsorted(owner, owner)
                 lines = tb.span_hashes(tb.prefix_sums(block.data), starts, ends)
-                begin, end = shortest_runs(words, owner, min_words)
-                names = tb.sequence_hashes(lines, begin, end)
-                rows = pa.array(owner[begin] + block.first)
+                rows = pa.array(owner + block.first)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(rows), batch.column(1).take(rows), pa.array(begin - first[owner[begin]]), pa.array(end - begin), pa.array(names.view(np.int64))],
-                    ["key", "doc_id", "pos", "size", "run"],
+                    [batch.column(0).take(rows), batch.column(1).take(rows), pa.array(pos), pa.array(words), pa.array(lines.view(np.int64))],
+                    ["key", "doc_id", "pos", "words", "rank"],
                 )
 
     rows = docs.select(text_key(), F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    return rows.mapInArrow(run, "key long, doc_id long, pos long, words long, rank long")
+
+
+def at_several_places(rows: DataFrame, *names: str) -> DataFrame:
+    """The values of the columns ``names`` that stand at more than one place (key, pos), and their number of rows n."""
+    place = F.xxhash64("key", "pos")
+    found = rows.groupBy(*names).agg(F.min(place).alias("low"), F.max(place).alias("high"), F.count("*").alias("n"))
+    return found.where("low < high").select(*names, "n")
+
+
+def suffix_ranks(docs: DataFrame, depth: int) -> DataFrame:
+    """(key, doc_id, pos, words, level, rank): the order of all suffixes by their first 2^level lines, at most ``depth``.
+
+    Only suffixes that share these lines with another one are listed; equal ranks mean equal lines.
+    """
+    lines = stored(line_table(docs), "lines")
+    level = stored(lines.join(at_several_places(lines, "rank").drop("n"), "rank").withColumn("level", F.lit(0)), "level")
+    levels, size = level, 1
+    while 2 * size <= depth:
+        ahead = Window.partitionBy("key").orderBy("pos").rangeBetween(size, size)
+        pairs = stored(level.withColumn("next", F.first("rank").over(ahead)).where("next is not null"), "pairs")
+        # Ranks start as 64-bit fingerprints, far apart, so the number of smaller suffixes in the old group makes a new,
+        # ordered rank, and leaves room for those to come.
+        smaller = F.sum("n").over(Window.partitionBy("rank").orderBy("next")) - F.col("n")
+        ranks = at_several_places(pairs, "rank", "next").withColumn("new", F.col("rank") + smaller).drop("n")
+        ranked = pairs.join(ranks, ["rank", "next"]).drop("rank", "next").withColumnRenamed("new", "rank")
+        level = stored(ranked.withColumn("level", F.col("level") + 1), "level")
+        levels = levels.unionByName(level)
+        size *= 2
+    return levels
+
+
+def whole_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Join and cut batches sorted by their first column so that the rows of one text stay together."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        keys = batch.column(0).to_numpy()
+        last = int(np.searchsorted(keys, keys[-1]))
+        if last:
+            yield pa.Table.from_batches([*held, batch.slice(0, last)])
+            held = []
+        held.append(batch.slice(last))
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def interval_table(ranks: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+    """(key, doc_id, pos, size, run): the shortest runs with enough words; ``run`` names their common-prefix interval."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in whole_texts(batches):
+            key, level, pos, words, rank = (table.column(name).to_numpy() for name in ("key", "level", "pos", "words", "rank"))
+            text = np.cumsum(np.append(False, key[1:] != key[:-1]))
+            place = text * (pos.max() + 2) + pos
+            # Rows alike in id and text share a key, so a place can come several times.
+            lines, rows = np.unique(np.where(level == 0, place, -1), return_index=True)
+            lines, rows = lines[lines >= 0], rows[lines >= 0]
+            begin, end = shortest_runs(words[rows], np.cumsum(np.diff(lines, prepend=lines[:1]) != 1), min_words)
+            size = end - begin
+            names, known = np.zeros(len(size), np.uint64), np.zeros(len(size), bool)
+            for k in np.unique(level).tolist():
+                own = np.flatnonzero((size >> k) == 1)
+                places, at = np.unique(place[level == k], return_index=True)
+                order = rank[level == k][at].view(np.uint64)
+                head, tail = lines[begin[own]], lines[begin[own]] + size[own] - (1 << k)
+                i, j = (np.minimum(np.searchsorted(places, x), len(places) - 1) for x in (head, tail))
+                known[own] = (places[i] == head) & (places[j] == tail)
+                names[own] = tb.mix(tb.mix(order[i] + size[own].astype(np.uint64)) + order[j])
+            picked = pa.array(rows[begin[known]])
+            columns = [table.column(name).take(picked).combine_chunks() for name in ("key", "doc_id", "pos")]
+            yield pa.RecordBatch.from_arrays(
+                [*columns, pa.array(size[known]), pa.array(names[known].view(np.int64))], ["key", "doc_id", "pos", "size", "run"]
+            )
+
+    rows = ranks.select("key", "doc_id", "pos", "words", "level", "rank").repartition("key").sortWithinPartitions("key", "level", "pos")
     return rows.mapInArrow(run, "key long, doc_id long, pos long, size long, run long")
 
 
@@ -86,7 +164,7 @@ def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     Earlier means in a row with a smaller doc_id, or further up in the same text. Every longer repeated run is the union
     of such runs.
     """
-    runs = stored(run_table(docs, min_words), "runs")
+    runs = stored(interval_table(suffix_ranks(docs, min_words), min_words), "runs")
     place = F.struct("doc_id", "key", "pos")
     first = runs.groupBy("run").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first < last").select("run", "first")
     return runs.join(first, "run").where(place > F.col("first")).select("key", "pos", "size")

@@ -167,15 +167,6 @@ def shingle_sets(block: Block, size: int = 5) -> tuple[np.ndarray, np.ndarray]:
     return values, np.concatenate([[0], np.cumsum(np.bincount(owner, minlength=len(block)))]).astype(np.int64)
 
 
-def sequence_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Fingerprint of each sequence ``values[start:end]``: equal sequences give equal values, wherever they stand."""
-    total = (ends - starts).astype(np.uint64)
-    for k in range(int((ends - starts).max(initial=0))):
-        more = starts + k < ends
-        total[more] = total[more] * np.uint64(_WORD_BASE) + values[starts[more] + k]
-    return mix(total)
-
-
 def _sequence_hash(words: np.ndarray) -> int:
     total = len(words)
     for word in words.tolist():
