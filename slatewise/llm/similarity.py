@@ -122,8 +122,8 @@ def node_names(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 def cells(sets: DataFrame) -> DataFrame:
     """(cell, node, size, n): every two nodes that may be similar share a cell; n counts a node's reasons to be in it.
 
-    A cell is named after the smallest node that has a certain shingle in its prefix. Nodes with too few shared
-    shingles for any partner are left out.
+    A cell is named after the smallest node that has a certain shingle in its prefix. A node leaves out its fullest cells
+    as long as its shingles there are too few for any partner.
     """
     by_shingle = Window.partitionBy("shingle")
     shared = (
@@ -136,11 +136,12 @@ def cells(sets: DataFrame) -> DataFrame:
     )
     least = F.floor(F.floor((F.col("size") * PERCENT + 99) / 100) * PREFIX_SLACK) + 1
     sizes = sets.where("node is not null").groupBy("node").agg(F.min("size").alias("size"))
-    members = (
-        shared.withColumn("total", F.sum("n").over(Window.partitionBy("node")))
-        .join(sizes, "node")
-        .where(F.col("total") >= least)
-    )
+    shared = stored(shared.join(sizes, "node"), "shared")
+    load = shared.groupBy("cell").agg(F.count("*").alias("load"))
+    # Two similar nodes share at least that many shingles. Both go through their cells from the fullest on, in one order,
+    # so both have counted as many when they come to the last cell that they share for one of these.
+    fullest = Window.partitionBy("node").orderBy(F.desc("load"), "cell").rowsBetween(Window.unboundedPreceding, 0)
+    members = shared.join(load, "cell").withColumn("counted", F.sum("n").over(fullest)).where(F.col("counted") >= least)
     return members.select("cell", "node", "size", "n")
 
 
