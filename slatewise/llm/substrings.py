@@ -2,6 +2,7 @@
 
 1. Every 50-byte string names an anchor inside itself (the 16 bytes of smallest fingerprint), so equal strings name the
    same anchor. Only regions around anchors of two or more texts can repeat; the regions of one anchor meet in a group.
+   Anchors that very many texts share are replaced by longer ones, whose regions differ less, so groups stay small.
 2. Each group sorts its suffixes. Ranks of a difference cover (three of every seven positions) are made first; suffixes
    are then sorted bucket by bucket, and those with the same first bytes by the ranks of the samples that both reach.
 3. Neighbours in that order that share 50 bytes are the copies of one string; all but those of the smallest id go.
@@ -22,7 +23,11 @@ from slatewise.llm.storage import stored
 
 LENGTH = 50
 ANCHOR = 16
-REACH = LENGTH - ANCHOR
+# Anchors of common phrases, and how many places may share an anchor before its strings are named by those instead.
+LONG_ANCHOR = 40
+CROWDED = 10_000
+# Anchors with fewer places meet in one group for each stretch of so many bytes of the text with the smallest key.
+SHARED, STRETCH = 1_000, 2048
 PERIOD, COVER = 7, (0, 1, 3)
 # Bytes of regions that are sorted together, unless one group alone has more; and suffixes in a bucket.
 TOGETHER = 1 << 20
@@ -32,27 +37,28 @@ _LAST = np.iinfo(np.int64).max
 _SHIFT = np.array([[next(k for k in range(PERIOD) if (a + k) % PERIOD in COVER and (b + k) % PERIOD in COVER) for b in range(PERIOD)] for a in range(PERIOD)])
 
 
-def anchors(block: tb.Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Text number, place in the text and fingerprint of the anchors of all 50-byte strings."""
-    starts = np.arange(max(0, len(block.data) - ANCHOR + 1))
-    values = tb.span_hashes(tb.prefix_sums(block.data), starts, starts + ANCHOR)
+def anchors(block: tb.Block, size: int = ANCHOR) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text number, place in the text and fingerprint of the anchors (of ``size`` bytes) of all 50-byte strings."""
+    reach = LENGTH - size
+    starts = np.arange(max(0, len(block.data) - size + 1))
+    values = tb.span_hashes(tb.prefix_sums(block.data), starts, starts + size)
     owner = np.repeat(np.arange(len(block)), block.ends - block.starts)
-    least = _sliding(np.minimum, values)
+    least = _sliding(np.minimum, values, reach)
     least[owner[: len(least)] != owner[LENGTH - 1 :]] = 0  # strings that would cross into the next text name nothing
     # A place is an anchor if it has the smallest value of any string around it, which is then the largest such value.
-    around = np.concatenate([np.zeros(REACH, np.uint64), least, np.zeros(REACH, np.uint64)])
-    at = np.flatnonzero((_sliding(np.maximum, around) == values) & (values > 0)) if len(least) else np.zeros(0, np.int64)
+    around = np.concatenate([np.zeros(reach, np.uint64), least, np.zeros(reach, np.uint64)])
+    at = np.flatnonzero((_sliding(np.maximum, around, reach) == values) & (values > 0)) if len(least) else np.zeros(0, np.int64)
     return owner[at], at - block.starts[owner[at]], values[at]
 
 
-def _sliding(best: np.ufunc, values: np.ndarray) -> np.ndarray:
-    """``best`` (minimum or maximum) of the REACH + 1 values from each place on."""
-    if len(values) <= REACH:
+def _sliding(best: np.ufunc, values: np.ndarray, reach: int) -> np.ndarray:
+    """``best`` (minimum or maximum) of the ``reach`` + 1 values from each place on."""
+    if len(values) <= reach:
         return values[:0].copy()
     width = 1
-    while 2 * width <= REACH + 1:
+    while 2 * width <= reach + 1:
         values, width = best(values[:-width], values[width:]), 2 * width
-    rest = REACH + 1 - width
+    rest = reach + 1 - width
     return best(values[: len(values) - rest], values[rest:])
 
 
@@ -138,7 +144,7 @@ def repeated_windows(data: np.ndarray, valid: np.ndarray, doc: np.ndarray) -> np
 
 
 def _compare_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows (home, key, doc, start, bytes) sorted by home to the runs (key, start, end) that repeat earlier documents."""
+    """Rows (home, key, doc, start, bytes) sorted by home and doc to the runs (key, start, end) that repeat earlier documents."""
 
     def solve(rows: list[tuple[int, int, int]], texts: dict[bytes, int], least: list[int]) -> pa.RecordBatch:
         # Equal regions are sorted once, for their smallest id; the others are covered by it as a whole.
@@ -160,9 +166,13 @@ def _compare_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             a, b = begins[text], begins[text] + sizes[text]
             for i in range(np.searchsorted(shuts, a, "right"), np.searchsorted(opens, b)):
                 out.append((key, start + int(max(opens[i], a) - a), start + int(min(shuts[i], b) - a)))
-        return pa.RecordBatch.from_arrays([pa.array([x[i] for x in out], pa.int64()) for i in range(3)], ["key", "start", "end"])
+        return runs(out)
+
+    def runs(found: list[tuple[int, int, int]]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array([x[i] for x in found], pa.int64()) for i in range(3)], ["key", "start", "end"])
 
     home, rows, texts, least, size = None, [], {}, [], 0
+    copies: list[tuple[int, int, int]] = []
     for batch in batches:
         for group, key, doc, start, part in zip(*(column.to_pylist() for column in batch.columns)):
             if group != home and size > TOGETHER:
@@ -174,8 +184,13 @@ def _compare_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                 least.append(doc)
                 size += len(part)
             number = texts[part]
-            least[number] = min(least[number], doc)
+            if doc > least[number]:  # goes as a whole, whatever else comes, so it need not be kept
+                copies.append((key, start, start + len(part)))
+                continue
+            least[number] = doc
             rows.append((key, doc, start, number))
+        yield runs(copies)
+        copies = []
     if rows:
         yield solve(rows, texts, least)
 
@@ -192,7 +207,10 @@ def _anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _regions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows (key, doc, text, places, homes) to one row for each stretch of a text that shares anchors of one home."""
+    """Rows (key, doc, text, places, homes) to one row for each stretch of a text that shares anchors of one home.
+
+    Stretches without a home (0) hold common phrases. They are cut into the regions of their longer anchors.
+    """
     for batch in batches:
         places, homes = batch.column(3), batch.column(4)
         row = np.repeat(np.arange(batch.num_rows), np.diff(places.offsets.to_numpy()))
@@ -201,18 +219,37 @@ def _regions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row, at, home = row[order], at[order].astype(np.int64), home[order]
         texts = batch.column(2).to_pylist()
         lengths = np.array([len(text) for text in texts])
-        start, end = np.maximum(at - REACH, 0), np.minimum(at + LENGTH, lengths[row])
+        start, end = np.maximum(at - (LENGTH - ANCHOR), 0), np.minimum(at + LENGTH, lengths[row])
         opens = np.concatenate([[True], (row[1:] != row[:-1]) | (home[1:] != home[:-1]) | (start[1:] > end[:-1])])
         first = np.flatnonzero(opens)
         start, end, row, home = start[first], end[np.append(first[1:], len(end)) - 1], row[first], home[first]
         for low in range(0, len(row), 20_000):
             cut = slice(low, low + 20_000)
-            parts = [texts[r][a:b] for r, a, b in zip(row[cut].tolist(), start[cut].tolist(), end[cut].tolist())]
-            of = pa.array(row[cut])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(home[cut]), batch.column(0).take(of), batch.column(1).take(of), pa.array(start[cut]), pa.array(parts, pa.binary())],
-                ["home", "key", "doc", "start", "part"],
-            )
+            parts = pa.array([texts[r][a:b] for r, a, b in zip(row[cut].tolist(), start[cut].tolist(), end[cut].tolist())], pa.binary())
+            of, where, groups = row[cut], start[cut], home[cut]
+            for chosen, begins, names, pieces in [_with_home(parts, groups), *_by_long_anchors(parts, groups)]:
+                source = pa.array(of[chosen])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(names), batch.column(0).take(source), batch.column(1).take(source), pa.array(where[chosen] + begins), pieces],
+                    ["home", "key", "doc", "start", "part"],
+                )
+
+
+def _with_home(parts: pa.Array, homes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array]:
+    """Number, first byte, home and bytes of the parts that have a home."""
+    chosen = np.flatnonzero(homes != 0)
+    return chosen, np.zeros(len(chosen), np.int64), homes[chosen], parts.take(pa.array(chosen))
+
+
+def _by_long_anchors(parts: pa.Array, homes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array]]:
+    """The same for the regions around the long anchors of the parts without a home; the anchor is their home."""
+    common = np.flatnonzero(homes == 0)
+    for block in tb.blocks(parts.take(pa.array(common))):
+        owner, at, values = anchors(block, LONG_ANCHOR)
+        low, high = np.maximum(at - (LENGTH - LONG_ANCHOR), 0), np.minimum(at + LENGTH, (block.ends - block.starts)[owner])
+        data, first = block.data.tobytes(), block.starts[owner]
+        pieces = pa.array([data[a:b] for a, b in zip((first + low).tolist(), (first + high).tolist())], pa.binary())
+        yield common[block.first + owner], low, values.view(np.int64), pieces
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -235,31 +272,39 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def remove_repeated_bytes(docs: DataFrame) -> DataFrame:
-    """Per row: doc_id, the bytes kept, how many were removed, and the removed runs.
-
-    A byte goes if a 50-byte string over it also starts in a row with a smaller doc_id; strings are judged on the texts
-    as given. A null text counts as empty, a null doc_id as larger than all others. Rows alike in id and text, and rows
-    that repeat an id, don't remove each other's bytes.
-    """
-    texts = docs.select(
-        text_key().alias("key"), F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary").alias("data")
-    )
+def repeated_regions(texts: DataFrame) -> DataFrame:
+    """(home, key, doc, start, part): the parts of ``texts`` (key, doc_id, data) that others may repeat, and where they meet."""
     same = Window.partitionBy("anchor")
+    stretch = F.xxhash64("first.key", F.floor(F.col("first.at") / STRETCH))
+    home = F.when(F.col("places") <= SHARED, stretch).when(F.col("places") <= CROWDED, F.col("anchor")).otherwise(F.lit(0))
     shared = (
         texts.select("key", "data").mapInArrow(_anchor_rows, "key long, at array<long>, anchor array<long>")
         .select("key", F.explode(F.arrays_zip("at", "anchor")).alias("a"))
         .select("key", F.col("a.at").cast("int").alias("at"), F.col("a.anchor").alias("anchor"))
-        .withColumns({"home": F.min("key").over(same), "last": F.max("key").over(same)})
-        .where("home <> last")
+        .withColumns({"first": F.min(F.struct("key", "at")).over(same), "last": F.max("key").over(same), "places": F.count("*").over(same)})
+        .where("first.key <> last")
+        .withColumn("home", home)
         .groupBy("key").agg(F.collect_list(F.struct("at", "home")).alias("shared"))
     )
-    regions = (
+    return (
         texts.dropDuplicates(["key"]).join(stored(shared, "anchors"), "key")
         .select("key", F.coalesce("doc_id", F.lit(_LAST)).alias("doc"), "data", "shared.at", "shared.home")
         .mapInArrow(_regions, "home long, key long, doc long, start long, part binary")
     )
-    runs = regions.repartition("home").sortWithinPartitions("home").mapInArrow(_compare_groups, "key long, start long, end long")
+
+
+def remove_repeated_bytes(docs: DataFrame) -> DataFrame:
+    """Per row: doc_id, the bytes kept, how many were removed, and the removed runs.
+
+    A byte goes if a 50-byte string over it also starts in a row with a smaller doc_id; strings are judged on the texts
+    as given. A null text counts as empty, a null doc_id as larger than all others. Rows alike in id and text, and rows
+    that repeat an id, don't remove each other's bytes.
+    """
+    texts = docs.select(
+        text_key().alias("key"), F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary").alias("data")
+    )
+    regions = repeated_regions(texts).repartition("home").sortWithinPartitions("home", "doc")
+    runs = regions.mapInArrow(_compare_groups, "key long, start long, end long")
     found = stored(runs.groupBy("key").agg(F.collect_list(F.struct("start", "end")).alias("runs")), "runs")
     return texts.join(found, "key", "left").select("doc_id", "data", "runs").mapInArrow(
         _cut, "doc_id long, kept binary, n_removed long, spans array<struct<start: long, end: long>>"
