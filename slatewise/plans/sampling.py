@@ -68,7 +68,7 @@ def mask_last_clickout(spark: SparkSession, data_dir: str, by: str = "session")
 
 def undersample(spark: SparkSession, data_dir: str, seed: int = 7) -> DataFrame:
     """Clicked and unclicked training candidates cut to equal counts by a seeded rule."""
-    c = _candidates(spark, data_dir, clicks_only=True)
+    c = _candidates(spark, data_dir, clicks_only=True).select(*CANDIDATE_KEY, "label")
     return sampling.undersample(c, CANDIDATE_KEY, "label", seed).select(*CANDIDATE_KEY, "label")
 
 

@@ -31,3 +31,9 @@ def test_slate_entries_travel_without_their_slate(spark, sf001, capsys, no_small
     table = candidates.candidates(log, facts, read_table(spark, sf001, "item_metadata"))
     entries = [columns for columns in exchanged(table, capsys) if "item_text" in columns]
     assert entries and not any(columns & {"mean_price", "price_rank", "list_len", "city"} for columns in entries)
+
+
+@pytest.mark.parametrize("choose", [sampling.undersample, sampling.stratified_folds])
+def test_classes_are_not_gathered(spark, capsys, no_small_tables, choose):
+    rows = spark.range(200).selectExpr("id", "cast(id % 10 = 0 as int) as label")
+    assert not any("id" in columns for columns in exchanged(choose(rows, ["id"], "label"), capsys))
