@@ -33,6 +33,13 @@ def test_slate_entries_travel_without_their_slate(spark, sf001, capsys, no_small
     assert entries and not any(columns & {"mean_price", "price_rank", "list_len", "city"} for columns in entries)
 
 
+def test_model_rows_are_sent_whole_only_once(spark, sf001, capsys, no_small_tables):
+    cands = features.candidate_features(spark, sf001)
+    together = cands.selectExpr("row_id", "position", *(f"0D AS co_{x}" for x in ("mean", "min", "max", "median")))
+    table = features.build_model_table(cands, together)
+    assert sum("recency" in columns for columns in exchanged(table, capsys)) == 1
+
+
 @pytest.mark.parametrize("choose", [sampling.undersample, sampling.stratified_folds])
 def test_classes_are_not_gathered(spark, capsys, no_small_tables, choose):
     rows = spark.range(200).selectExpr("id", "cast(id % 10 = 0 as int) as label")
