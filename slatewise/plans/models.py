@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from slatewise.functions import columns as C
 from slatewise.ml import models as M
-from slatewise.operators import evaluate, items, prepare, ranking, sampling, slates
+from slatewise.operators import candidates, evaluate, items, prepare, ranking, sampling, slates
 from slatewise.plans import course, features
 from slatewise.plans.catalog import top_properties
 from slatewise.plans.submissions import _write_submission
@@ -95,27 +95,39 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "feature string, importance double, rank int")
 
 
+def with_item_facts(clickouts: DataFrame, facts: DataFrame) -> DataFrame:
+    """Add ``row_id`` and ``facts``, a map from slate position to what the table `facts` says of the item there.
+
+    Only positions and item ids are sent to meet the items, and only what was found is sent back to the click-outs.
+    Click-outs must be distinct, as a hash of the whole row tells them apart.
+    """
+    columns = [c for c in facts.columns if c != "item_id"]
+    outs = clickouts.withColumn("row_id", F.xxhash64(*clickouts.columns))
+    entries = outs.select("row_id", F.posexplode(C.long_list("impressions")).alias("position", "item_id")).where("item_id is not null")
+    found = entries.withColumn("position", F.col("position") + 1).join(facts.dropDuplicates(["item_id"]), "item_id")
+    return outs.join(candidates.by_position(found, columns, "facts"), "row_id", "left")
+
+
 def six_feature_candidates(log: DataFrame, train_log: DataFrame, catalog: DataFrame, clicks_only: bool) -> DataFrame:
     """Candidates with the six simple features: price minus slate mean, clicks, click rate, position, grades."""
     outs = prepare.clicks(log) if clicks_only else prepare.clickouts(log)
-    c = slates.explode_with_slate_stats(outs, keep=["user_id", "session_id", "timestamp", "step", "reference"])
     ctr = items.item_ctr(prepare.clickouts(train_log)).select("item_id", "n_clicks", F.col("ctr").alias("clicks_views_ratio"))
     props = C.property_set("properties")
     grades = catalog.select("item_id", C.rating_grade(props).alias("Rating"), C.summed_stars(props).alias("Stars"))
-    return (
-        c.withColumn("mean_price_difference", F.col("price") - F.col("mean_price"))
-        .join(ctr, "item_id", "left")
-        .join(grades, "item_id", "left")
-        .na.fill(0, ["n_clicks", "clicks_views_ratio", "Rating", "Stars"])
+    c = slates.explode_with_slate_stats(
+        with_item_facts(outs, ctr.join(grades, "item_id", "full")), keep=["user_id", "session_id", "timestamp", "step", "reference", "facts"]
     )
+    known = {name: F.coalesce(F.try_element_at("facts", F.col("position"))[name], F.lit(0)) for name in ("n_clicks", "clicks_views_ratio", "Rating", "Stars")}
+    return c.withColumns({"mean_price_difference": F.col("price") - F.col("mean_price"), **known}).drop("facts")
 
 
 def _six(spark: SparkSession, data_dir: str):
-    train = prepare.distinct_rows(read_table(spark, data_dir, "train_sessions"))
+    folder = storage.run_folder(spark, "six_feature_model")
+    train = prepare.clickouts(prepare.distinct_rows(read_table(spark, data_dir, "train_sessions")))
+    train = _materialise(spark, train, folder, "clickouts")
     catalog = read_table(spark, data_dir, "item_metadata")
-    tr = six_feature_candidates(train, train, catalog, clicks_only=True)
+    tr = six_feature_candidates(train, train, catalog, clicks_only=True).select(*features.CAND_KEY, "label", *(c for c in SIX_FEATURES if c != "position"))
     tr = sampling.random_split(tr, features.CAND_KEY, 0.2, 7)
-    folder = storage.run_folder(spark, "six_feature_model")
     tr = _materialise(spark, tr, folder, "train_candidates")
     return folder, train, catalog, tr
 

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from slatewise.operators import candidates, sampling
-from slatewise.plans import features
+from slatewise.plans import features, models
 from slatewise.sources.tables import read_table
 
 
@@ -40,6 +40,13 @@ def test_model_rows_are_sent_whole_only_once(spark, sf001, capsys, no_small_tabl
     assert sum("recency" in columns for columns in exchanged(table, capsys)) == 1
 
 
+def test_simple_candidates_travel_without_their_session(spark, sf001, capsys, no_small_tables):
+    train, catalog = read_table(spark, sf001, "train_sessions").distinct(), read_table(spark, sf001, "item_metadata")
+    columns = exchanged(models.six_feature_candidates(train, train, catalog, clicks_only=True), capsys)
+    assert {"row_id", "position", "item_id"} in columns
+    assert not any({"session_id", "item_id"} <= sent for sent in columns)
+
+
 @pytest.mark.parametrize("choose", [sampling.undersample, sampling.stratified_folds])
 def test_classes_are_not_gathered(spark, capsys, no_small_tables, choose):
     rows = spark.range(200).selectExpr("id", "cast(id % 10 = 0 as int) as label")
