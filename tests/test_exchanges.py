@@ -47,6 +47,12 @@ def test_simple_candidates_travel_without_their_session(spark, sf001, capsys, no
     assert not any({"session_id", "item_id"} <= sent for sent in columns)
 
 
+def test_slots_travel_without_their_session(spark, sf001, capsys, no_small_tables):
+    columns = exchanged(models.wide_clickouts(spark, sf001), capsys)
+    assert {"row_id", "position", "item_id"} in columns
+    assert not any({"session_id", "item_id"} <= sent for sent in columns)
+
+
 @pytest.mark.parametrize("choose", [sampling.undersample, sampling.stratified_folds])
 def test_classes_are_not_gathered(spark, capsys, no_small_tables, choose):
     rows = spark.range(200).selectExpr("id", "cast(id % 10 = 0 as int) as label")
