@@ -294,8 +294,11 @@ def fit_decision_tree(spark: SparkSession, data_dir: str) -> DataFrame:
 def cross_validate(spark: SparkSession, data_dir: str, folds: int = 5) -> DataFrame:
     """Accuracy of a clicked-slot tree on each of five stratified folds, and their mean (fold null)."""
     folder = storage.run_folder(spark, "cross_validate")
-    wide = sampling.stratified_folds(wide_clickouts(spark, data_dir), ["session_id", "timestamp", "step", "row_id"], "slot", folds)
-    wide = _materialise(spark, wide, folder, "wide")
+    wide = _materialise(spark, wide_clickouts(spark, data_dir), folder, "wide")
+    # Folds are dealt to keys alone, without the columns of all slots.
+    key = ["session_id", "timestamp", "step", "row_id"]
+    dealt = sampling.stratified_folds(wide.select(*key, "slot"), key, "slot", folds).select("row_id", "fold")
+    wide = _materialise(spark, wide.join(dealt, "row_id"), folder, "folds")
     rows = []
     for k in range(folds):
         model = M.fit_slot_tree(wide.filter(F.col("fold") != k), slot_features(), depth=10)
