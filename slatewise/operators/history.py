@@ -28,6 +28,7 @@ from slatewise.operators import ordering, slates
 from slatewise.operators.prepare import SESSION_ORDER
 
 UNBOUNDED = Window.unboundedPreceding
+PEERS = ["session_id", "timestamp", "step"]
 
 
 def session_window():
@@ -44,12 +45,11 @@ def peer_first(df: DataFrame, cols: list[str]) -> DataFrame:
 
     Prefix features are evaluated at the first row of the event's (timestamp,
     step) group, so rows tied with a click-out on both never enter its prefix.
-    The data is already partitioned by session, so this window adds no shuffle.
+    The data is already partitioned by session and sorted in its order, so this
+    window adds neither a shuffle nor a sort.
     """
-    w = Window.partitionBy("session_id", "timestamp", "step").orderBy(*SESSION_ORDER)
-    for c in cols:
-        df = df.withColumn(c, F.first(c).over(w))
-    return df
+    w = Window.partitionBy(*PEERS).orderBy(*[c for c in SESSION_ORDER if c not in PEERS])
+    return df.withColumns({c: F.first(c).over(w) for c in cols})
 
 
 def with_numeric_ref(log: DataFrame) -> DataFrame:

@@ -5,16 +5,19 @@ import re
 import pytest
 
 from slatewise.operators import candidates, sampling
-from slatewise.plans import features, models
+from slatewise.plans import features, history, models
 from slatewise.sources.tables import read_table
 
 
-def exchanged(df, capsys) -> list[set[str]]:
-    """The columns of every shuffle in the plan of ``df``."""
+def plan_of(df, capsys) -> str:
     capsys.readouterr()
     df.explain("formatted")
-    plan = capsys.readouterr().out
-    found = re.findall(r"\(\d+\) Exchange\nInput \[\d+\]: \[(.*)\]", plan)
+    return capsys.readouterr().out
+
+
+def exchanged(df, capsys) -> list[set[str]]:
+    """The columns of every shuffle in the plan of ``df``."""
+    found = re.findall(r"\(\d+\) Exchange\nInput \[\d+\]: \[(.*)\]", plan_of(df, capsys))
     return [{re.sub(r"#\d+L?$", "", c) for c in columns.split(", ")} for columns in found]
 
 
@@ -57,3 +60,8 @@ def test_slots_travel_without_their_session(spark, sf001, capsys, no_small_table
 def test_classes_are_not_gathered(spark, capsys, no_small_tables, choose):
     rows = spark.range(200).selectExpr("id", "cast(id % 10 = 0 as int) as label")
     assert not any("id" in columns for columns in exchanged(choose(rows, ["id"], "label"), capsys))
+
+
+@pytest.mark.parametrize("job,sorts", [(history.padded_history, 1), (history.position_trajectory, 1), (history.session_context, 3)])
+def test_windows_of_a_session_share_their_sort(spark, sf001, capsys, job, sorts):
+    assert len(re.findall(r"\(\d+\) Sort\n", plan_of(job(spark, sf001), capsys))) == sorts
