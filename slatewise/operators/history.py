@@ -101,8 +101,8 @@ def first_flags(log: DataFrame) -> DataFrame:
     w_item = Window.partitionBy("session_id", "ref_id").orderBy(*SESSION_ORDER)
     w_act = Window.partitionBy("session_id", "ref_id", "action_type").orderBy(*SESSION_ORDER)
     return (
-        log.withColumn("_first_item", F.when(F.col("ref_id").isNotNull() & (F.row_number().over(w_item) == 1), 1).otherwise(0))
-        .withColumn("_first_act", F.when(F.col("ref_id").isNotNull() & (F.row_number().over(w_act) == 1), 1).otherwise(0))
+        log.withColumn("_first_act", F.when(F.col("ref_id").isNotNull() & (F.row_number().over(w_act) == 1), 1).otherwise(0))
+        .withColumn("_first_item", F.when(F.col("ref_id").isNotNull() & (F.row_number().over(w_item) == 1), 1).otherwise(0))
         .withColumn(
             "_item_actions",
             F.when(F.col("ref_id").isNotNull(), F.sum("_first_act").over(w_item.rowsBetween(UNBOUNDED, 0))),
