@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from slatewise.operators import candidates, sampling
+from slatewise.operators import candidates, prepare, sampling
 from slatewise.plans import features, history, models
 from slatewise.sources.tables import read_table
 
@@ -65,3 +65,9 @@ def test_classes_are_not_gathered(spark, capsys, no_small_tables, choose):
 @pytest.mark.parametrize("job,sorts", [(history.padded_history, 1), (history.position_trajectory, 1), (history.session_context, 3)])
 def test_windows_of_a_session_share_their_sort(spark, sf001, capsys, job, sorts):
     assert len(re.findall(r"\(\d+\) Sort\n", plan_of(job(spark, sf001), capsys))) == sorts
+
+
+def test_a_longer_log_is_dealt_to_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(prepare, "ROWS_PER_TASK", 10)
+    log = spark.range(1000).selectExpr("id as session_id")
+    assert prepare.distinct_by_session(log).rdd.getNumPartitions() == 100
