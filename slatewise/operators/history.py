@@ -100,6 +100,7 @@ def first_flags(log: DataFrame) -> DataFrame:
     """Flags marking the first event of each (session, item) and of each (session, item, action)."""
     w_item = Window.partitionBy("session_id", "ref_id").orderBy(*SESSION_ORDER)
     w_act = Window.partitionBy("session_id", "ref_id", "action_type").orderBy(*SESSION_ORDER)
+    # Windows with the same order follow each other, so the log is sorted once for both.
     return (
         log.withColumn("_first_act", F.when(F.col("ref_id").isNotNull() & (F.row_number().over(w_act) == 1), 1).otherwise(0))
         .withColumn("_first_item", F.when(F.col("ref_id").isNotNull() & (F.row_number().over(w_item) == 1), 1).otherwise(0))
@@ -324,24 +325,17 @@ def previous_clickout(log: DataFrame) -> DataFrame:
     )
 
 
-def user_clickout_numbers(log: DataFrame) -> DataFrame:
-    """Click-outs numbered 1, 2, ... per user by (timestamp, session_id, step).
+def user_click_history(log: DataFrame) -> DataFrame:
+    """Per candidate: whether the user clicked that item at an earlier click-out, and how many ago.
 
-    A busy user can hold a large share of all click-outs, so numbering is not
-    a window per user: rows get a global position in (user, time, session,
-    step, content) order from the range-partitioned index, and the user's
-    number is that position minus the user's first position.
+    A user's click-outs go by (timestamp, session_id, step). A busy user can
+    hold a large share of all click-outs, so nothing is gathered by user: rows
+    get a global position in (user, time, session, step, content) order from
+    the range-partitioned index, where the click-outs of one user follow each
+    other, and the difference of two positions says how many lie between.
     """
-    outs = log.filter(C.is_clickout())
     order = ["user_id", "timestamp", "session_id", "step", "reference", "impressions", "prices", "city", "platform", "device", "current_filters"]
-    idx = ordering.with_global_index(outs, [F.col(c).asc_nulls_first() for c in order], index_col="_g")
-    first = idx.groupBy("user_id").agg(F.min("_g").alias("_g0"))
-    return idx.join(first, "user_id").withColumn("n", F.col("_g") - F.col("_g0") + 1).drop("_g", "_g0")
-
-
-def user_click_history(log: DataFrame) -> DataFrame:
-    """Per candidate: whether the user clicked that item at an earlier click-out, and how many ago."""
-    numbered = user_clickout_numbers(log)
+    numbered = ordering.with_global_index(log.filter(C.is_clickout()), [F.col(c).asc_nulls_first() for c in order], index_col="n")
     clicks = numbered.select(
         "user_id", C.as_item_id("reference").alias("item_id"), F.col("n").alias("_n"), F.lit(KIND_EVENT).alias("_kind"),
         F.col("n").alias("_click_n"), F.lit(None).cast("struct<session_id:string,timestamp:bigint,step:int,position:int>").alias("_cand"),

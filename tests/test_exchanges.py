@@ -71,3 +71,7 @@ def test_a_longer_log_is_dealt_to_more_tasks(spark, monkeypatch):
     monkeypatch.setattr(prepare, "ROWS_PER_TASK", 10)
     log = spark.range(1000).selectExpr("id as session_id")
     assert prepare.distinct_by_session(log).rdd.getNumPartitions() == 100
+
+
+def test_click_outs_of_a_user_are_not_gathered(spark, sf001, capsys, no_small_tables):
+    assert not re.search(r"hashpartitioning\(user_id#\d+, \d+\)", plan_of(history.user_click_history(spark, sf001), capsys))
