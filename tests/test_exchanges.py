@@ -5,7 +5,7 @@ import re
 import pytest
 
 from slatewise.operators import candidates, prepare, sampling
-from slatewise.plans import features, history, models
+from slatewise.plans import counts, features, history, models
 from slatewise.sources.tables import read_table
 
 
@@ -75,3 +75,8 @@ def test_a_longer_log_is_dealt_to_more_tasks(spark, monkeypatch):
 
 def test_click_outs_of_a_user_are_not_gathered(spark, sf001, capsys, no_small_tables):
     assert not re.search(r"hashpartitioning\(user_id#\d+, \d+\)", plan_of(history.user_click_history(spark, sf001), capsys))
+
+
+def test_item_sketches_travel_as_one_value(spark, sf001, capsys):
+    columns = exchanged(counts.approx_item_reach(spark, sf001), capsys)
+    assert columns and all(len(sent) < 5 for sent in columns)
