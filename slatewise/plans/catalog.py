@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from slatewise.functions import columns as C
-from slatewise.operators import items, prepare, slates
+from slatewise.operators import candidates, items, prepare, slates
 from slatewise.sources import storage
 from slatewise.sources.tables import load_catalog as parse_catalog
 from slatewise.sources.tables import read_table
@@ -251,23 +251,18 @@ def drop_incomplete_slates(spark: SparkSession, data_dir: str) -> DataFrame:
 def slot_attributes(spark: SparkSession, data_dir: str, width: int = 25) -> DataFrame:
     """Highest star and property count of the catalog item in each of the slots, per click-out."""
     key = ["user_id", "session_id", "timestamp", "step"]
-    outs = prepare.clickouts(_train(spark, data_dir))
-    cands = slates.explode_slates(outs, keep=key)
-    cat = read_table(spark, data_dir, "item_metadata").select(
-        "item_id",
-        C.max_stars(C.property_set("properties")).alias("stars"),
-        F.size(C.property_set("properties")).alias("n_props"),
-    )
-    j = cands.join(cat, "item_id", "left")
-    aggs = []
-    for i in range(1, width + 1):
-        aggs += [
-            F.max(F.when(F.col("position") == i, F.col("stars"))).cast("int").alias(f"stars_{i}"),
-            F.max(F.when(F.col("position") == i, F.col("n_props"))).cast("int").alias(f"n_props_{i}"),
-        ]
-    per = j.groupBy(*key).agg(*aggs)
-    # click-outs without a slate still get a row, every slot empty
-    return outs.select(*key).distinct().join(per, key, "left").drop("user_id")
+    log = prepare.clickouts(read_table(spark, data_dir, "train_sessions"))
+    # One row per click-out; the set leaves out repeated rows.
+    outs = log.groupBy(*key).agg(F.collect_set(C.long_list("impressions")).alias("lists")).withColumn("row_id", F.xxhash64(*key))
+    props = C.property_set("properties")
+    cat = read_table(spark, data_dir, "item_metadata").select("item_id", C.max_stars(props).alias("stars"), F.size(props).alias("n_props"))
+    # Only positions and item ids are sent to meet the catalog, and only what it says is sent back.
+    shown = outs.select("row_id", F.explode("lists").alias("items")).select("row_id", F.posexplode("items").alias("place", "item_id"))
+    shown = shown.where((F.col("place") < width) & F.col("item_id").isNotNull()).withColumn("position", F.col("place") + 1)
+    known = shown.join(cat, "item_id").repartition("row_id").groupBy("row_id", "position").agg(F.max("stars").alias("stars"), F.max("n_props").alias("n_props"))
+    found = outs.select(*key, "row_id").join(candidates.by_position(known, ["stars", "n_props"], "facts"), "row_id", "left")
+    fact = lambda i, name: F.try_element_at("facts", F.lit(i))[name].cast("int").alias(f"{name}_{i}")
+    return found.select(*key[1:], *(fact(i, name) for i in range(1, width + 1) for name in ("stars", "n_props")))
 
 
 _ITEM_ACTIONS_SQL = (

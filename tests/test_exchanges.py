@@ -5,7 +5,7 @@ import re
 import pytest
 
 from slatewise.operators import candidates, prepare, sampling
-from slatewise.plans import counts, features, history, models
+from slatewise.plans import catalog, counts, features, history, models
 from slatewise.sources.tables import read_table
 
 
@@ -80,3 +80,8 @@ def test_click_outs_of_a_user_are_not_gathered(spark, sf001, capsys, no_small_ta
 def test_item_sketches_travel_as_one_value(spark, sf001, capsys):
     columns = exchanged(counts.approx_item_reach(spark, sf001), capsys)
     assert columns and all(len(sent) < 5 for sent in columns)
+
+
+def test_attributes_are_looked_up_without_the_session(spark, sf001, capsys, no_small_tables):
+    columns = exchanged(catalog.slot_attributes(spark, sf001), capsys)
+    assert columns and not any({"session_id", "item_id"} <= sent for sent in columns)
