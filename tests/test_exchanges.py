@@ -85,3 +85,8 @@ def test_item_sketches_travel_as_one_value(spark, sf001, capsys):
 def test_attributes_are_looked_up_without_the_session(spark, sf001, capsys, no_small_tables):
     columns = exchanged(catalog.slot_attributes(spark, sf001), capsys)
     assert columns and not any({"session_id", "item_id"} <= sent for sent in columns)
+
+
+def test_pairs_with_earlier_items_carry_numbers_alone(spark, sf001, capsys, no_small_tables):
+    pairs = [columns for columns in exchanged(counts.cooccurrence_features(spark, sf001), capsys) if {"position", "j"} <= columns]
+    assert pairs == [{"row_id", "position", "item_id", "j"}]
