@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from slatewise.operators import candidates, prepare, sampling
+from slatewise.operators import candidates, evaluate, prepare, sampling
 from slatewise.plans import catalog, counts, features, history, models
 from slatewise.sources.tables import read_table
 
@@ -90,3 +90,8 @@ def test_attributes_are_looked_up_without_the_session(spark, sf001, capsys, no_s
 def test_pairs_with_earlier_items_carry_numbers_alone(spark, sf001, capsys, no_small_tables):
     pairs = [columns for columns in exchanged(counts.cooccurrence_features(spark, sf001), capsys) if {"position", "j"} <= columns]
     assert pairs == [{"row_id", "position", "item_id", "j"}]
+
+
+def test_backtest_counts_clicks_of_all_spans_together(spark, sf001, capsys):
+    clickouts = evaluate.clickouts_to_rank(read_table(spark, sf001, "train_sessions"))
+    assert len(re.findall(r"\(\d+\) Window\n", plan_of(evaluate.daily_mrr(clickouts), capsys))) == 1

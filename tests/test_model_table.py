@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from compare import assert_same
 from conftest import data_dirs, duck_for
+from slatewise.functions import columns as C
 from slatewise.operators import candidates, items
 from slatewise.plans import features, submissions
 from slatewise.sources import storage
@@ -146,6 +147,11 @@ def test_backtest_of_simple_rankers(spark, data_dir):
     assert got == {(day_name(d), r): (len(v), round(sum(v) / len(v), 9)) for (d, r), v in want.items()}
 
 
+def test_a_given_value_is_worked_out_once_for_all_elements(spark):
+    drawn = C.given(F.rand(1), lambda value: F.transform(F.sequence(F.lit(1), F.lit(9)), lambda _: value))
+    assert all(len(set(row.drawn)) == 1 for row in spark.range(5).select(drawn.alias("drawn")).collect())
+
+
 def test_displayed_order(spark, sf001):
     row = submissions.displayed_order_mrr(spark, sf001).first()
     want = duck_for(sf001).sql(
