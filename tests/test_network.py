@@ -28,3 +28,16 @@ def test_rows_of_the_rating_network_stay_short(spark):
     first, second = (r.inputs for r in M.token_inputs(rows, "tokens", {"user": 512, "movie": 256, "genre": 32}).collect())
     assert len(first) == 3 and first[0] < 512 <= first[1] < 768 <= first[2] < 800
     assert second == first[:1]
+
+
+def test_click_network_reads_its_rows_a_few_times(spark, tmp_path):
+    noise = "xxhash64(id) % 10 = 0"
+    rows = spark.range(1_000_000).selectExpr("cast(id % 7 as double) as a", "if(id % 5 = 0, null, id % 3) as b", f"cast((id % 7 > 3) <> ({noise}) as int) as label")
+    rows.write.parquet(str(tmp_path / "rows"))
+    stored = spark.read.parquet(str(tmp_path / "rows"))
+    spark.sparkContext.setJobGroup("click network", "")
+    scored = M.score(M.fit_click_mlp(stored, ["a", "b"]), stored, ["a", "b"])
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("click network")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(jobs) < 60
+    assert scored.where("(predicted = 1) <> (a > 3)").count() == 0
